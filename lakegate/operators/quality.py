@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES, Dataset
 
-IS_VALID = F.col("reject_reason").isNull()
 
 VALIDATION_NAMESPACE = "DataLake/Validation"
 VALIDATION_METRIC = "ValidationFailures"
 
 
+def is_valid() -> Column:
+    return F.col("reject_reason").isNull()
+
+
 def score(valid: Column, invalid: Column) -> Column:
     """valid / (valid + invalid) x 100, or 0.0 when there are no records."""
     return F.coalesce(F.try_divide(valid * F.lit(100.0), valid + invalid), F.lit(0.0)).cast("double")
@@ -36,8 +39,8 @@ def tag(validated: dict[Dataset, DataFrame], *cols: str) -> DataFrame:
 
 def counts(df: DataFrame) -> list[Column]:
     return [
-        F.count_if(IS_VALID).cast("long").alias("valid_records"),
-        F.count_if(~IS_VALID).cast("long").alias("invalid_records"),
+        F.count_if(is_valid()).cast("long").alias("valid_records"),
+        F.count_if(~is_valid()).cast("long").alias("invalid_records"),
     ]
 
 
@@ -59,7 +62,7 @@ def dq_score_per_file(records: DataFrame) -> DataFrame:
 
 def quarantine_reason_summary(records: DataFrame) -> DataFrame:
     """Per dataset and reason: quarantined records and the number of files they come from."""
-    invalid = records.filter(~IS_VALID)
+    invalid = records.filter(~is_valid())
     return invalid.groupBy("dataset", "reject_reason").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("source_file").alias("files")
     )
@@ -67,7 +70,7 @@ def quarantine_reason_summary(records: DataFrame) -> DataFrame:
 
 def validation_failure_metrics(records: DataFrame) -> DataFrame:
     """One metric row per file version with at least one invalid record."""
-    per_file = records.groupBy("source_file", "uploaded_at").agg(F.count_if(~IS_VALID).alias("_invalid"))
+    per_file = records.groupBy("source_file", "uploaded_at").agg(F.count_if(~is_valid()).alias("_invalid"))
     return per_file.filter(F.col("_invalid") > 0).select(
         F.lit(VALIDATION_NAMESPACE).alias("namespace"),
         F.lit(VALIDATION_METRIC).alias("metric"),
@@ -115,7 +118,7 @@ def duplicate_key_conflicts(validated: dict[Dataset, DataFrame]) -> DataFrame:
     parts = []
     for dataset, df in validated.items():
         item, item_date, variant = shapes[dataset.name]
-        valid = df.filter(IS_VALID).select(
+        valid = df.filter(is_valid()).select(
             F.lit(dataset.name).alias("dataset"),
             "customer_key",
             item.alias("item"),

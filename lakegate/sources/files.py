@@ -95,7 +95,7 @@ def read_xml(spark: SparkSession, path: str, fields=CUSTOMER_FIELDS, extra=()) -
 def write_xml(df: DataFrame, path: str, fields=CUSTOMER_FIELDS, extra=(), mode: str = "overwrite") -> None:
     """Write records as UTF-8 XML, ``<Customers>`` root, one ``<Customer>`` per record, in file order."""
     ordered = _ordered_by_file(df)
-    ordered.select("source_file", "version", *fields, *extra).write.mode(mode).partitionBy(
+    _writer(ordered.select("source_file", "version", *fields, *extra), mode).partitionBy(
         "source_file", "version"
     ).options(rootTag=XML_ROOT, rowTag=XML_ROW, encoding="UTF-8").format("xml").save(path)
 
@@ -112,7 +112,7 @@ def read_raw_json_arrays(spark: SparkSession, root: str, suffix: str = ".json")
     non-object element does not turn the file into a single corrupt record.
     A file that is not a JSON array yields no rows (see ``unreadable_files``).
     """
-    files = _raw_reader(spark, suffix).option("wholetext", "true").text(root)
+    files = _raw_reader(spark, suffix).text(root, wholetext=True)
     files = files.select(_key_from_path(root).alias("source_file"), F.from_json("value", ELEMENT_ARRAY).alias("_a"))
     elements = files.select("source_file", F.posexplode("_a").alias("_pos", "_v"))
     return elements.select(
@@ -138,17 +138,31 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write each element's JSON text unchanged, one per line, in file order."""
     ordered = _ordered_by_file(df)
-    ordered.select("source_file", "version", F.col("element").alias("value")).write.mode(mode).partitionBy(
+    _writer(ordered.select("source_file", "version", F.col("element").alias("value")), mode).partitionBy(
         "source_file", "version"
     ).format("text").save(path)
 
 
-def json_array_text(df: DataFrame) -> DataFrame:
-    """Export form: one JSON array text per source file, elements in record order."""
-    items = F.array_sort(F.collect_list(F.struct("record_pos", "element")))
-    grouped = df.groupBy("source_file").agg(items.alias("_items"))
-    body = F.array_join(F.transform("_items", lambda i: i["element"]), ",\n")
-    return grouped.select("source_file", F.concat(F.lit("["), body, F.lit("]")).alias("value"))
+def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Export form: one JSON array document per source file, one element per line.
+
+    The first and last element of each file are found with a small per-file
+    aggregate, so the document is streamed line by line by the writer and no
+    file is ever held as one value in memory. Each source file is written by
+    one task, as a single document requires.
+    """
+    df = with_version(df) if "version" not in df.columns else df
+    ends = df.groupBy("source_file", "version").agg(F.min("record_pos").alias("_first"), F.max("record_pos").alias("_last"))
+    marked = df.join(ends, ["source_file", "version"])
+    line = F.concat(
+        F.when(F.col("record_pos") == F.col("_first"), F.lit("[")).otherwise(F.lit(",")),
+        F.col("element"),
+        F.when(F.col("record_pos") == F.col("_last"), F.lit("]")).otherwise(F.lit("")),
+    )
+    ordered = marked.repartition("source_file", "version").sortWithinPartitions("source_file", "version", "record_pos")
+    _writer(ordered.select("source_file", "version", line.alias("value")), mode).partitionBy(
+        "source_file", "version"
+    ).format("text").save(path)
 
 
 # ---------------------------------------------------------------------- CSV
@@ -197,7 +211,7 @@ def read_csv(spark: SparkSession, path: str, fields=FEEDBACK_FIELDS) -> DataFram
 def write_csv(df: DataFrame, path: str, fields=FEEDBACK_FIELDS, mode: str = "overwrite") -> None:
     """Write records as CSV with a header, quoting where needed, values not trimmed, in file order."""
     ordered = _ordered_by_file(df)
-    ordered.select("source_file", "version", *fields).write.mode(mode).partitionBy("source_file", "version").options(
+    _writer(ordered.select("source_file", "version", *fields), mode).partitionBy("source_file", "version").options(
         **CSV_OPTIONS
     ).format("csv").save(path)
 
@@ -205,17 +219,28 @@ def write_csv(df: DataFrame, path: str, fields=FEEDBACK_FIELDS, mode: str = "ove
 # ------------------------------------------------------------------ helpers
 
 
+def _writer(df: DataFrame, mode: str):
+    """``mode``: 'overwrite' replaces the folder, 'partitions' replaces only the
+    (source file, version) folders being written, 'append' adds files."""
+    if mode == "partitions":
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return df.write.mode(mode)
+
+
 def with_version(df: DataFrame) -> DataFrame:
     """Adds ``version``: the upload time in microseconds, a time-zone-free partition value."""
     return df.withColumn("version", F.unix_micros("uploaded_at"))
 
 
 def _ordered_by_file(df: DataFrame) -> DataFrame:
-    """Range-partition by (file, position) and sort, so each file's rows are written in order."""
+    """Range-partition by (file, version, position) and sort, so each file's rows are written in order.
+
+    No partition count is fixed: adaptive execution sizes the range partitions
+    from the data, so small files land whole in one task and a very large file
+    is split into ordered parts instead of being written by a single task.
+    """
     if "version" not in df.columns:
         df = with_version(df)
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, "source_file", "version", "record_pos").sortWithinPartitions(
+    return df.repartitionByRange("source_file", "version", "record_pos").sortWithinPartitions(
         "source_file", "version", "record_pos"
     )
