@@ -21,6 +21,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are task slots.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse every record alone. When the scan has fewer splits than
+    the cluster's default parallelism, its rows are redistributed round-robin
+    so the CPU-heavy validation runs on every core; with many input files
+    (the normal case at scale) the scan is left as it is and nothing moves.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 @dataclass
 class RecordTables:
     """The raw records of the three datasets."""
@@ -33,7 +48,7 @@ class RecordTables:
     def from_folder(cls, spark: SparkSession, folder: str) -> "RecordTables":
         return cls(
             customers=read_table(spark, folder, CUSTOMERS.name),
-            purchases=read_table(spark, folder, PURCHASES.name),
+            purchases=spread(read_table(spark, folder, PURCHASES.name)),
             feedback=read_table(spark, folder, FEEDBACK.name),
         )
 
