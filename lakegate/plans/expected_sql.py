@@ -372,7 +372,9 @@ FROM l WHERE status = 'RUNNING'
   AND (epoch_us((SELECT max(written_at) FROM run_events)) - epoch_us(start_time)) / 3600000000.0 > 24"""
 
 THRESHOLD_ALERTS = r"""
-WITH m AS (SELECT DISTINCT * FROM ops_metrics WHERE value IS NOT NULL AND NOT isnan(value)),
+WITH m AS (SELECT DISTINCT * FROM ops_metrics
+           -- DuckDB's isnan misses some NaN bit patterns; the text form names them all
+           WHERE value IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'),
 h AS (SELECT *, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start FROM m)
 SELECT 'validator_errors' AS alert, window_start, sum(value) AS value FROM h
   WHERE metric = 'Errors' AND dimension = 'validator' GROUP BY window_start HAVING sum(value) > 5
