@@ -169,10 +169,14 @@ def update_label_store(
     path: str,
     classifier: Callable[[DataFrame], DataFrame] = lexicon_classifier,
 ) -> DataFrame:
-    """Label texts not yet in the store, append them, and return the labels of ``texts``."""
+    """Label the texts not yet in the store, append them, and return the whole store.
+
+    Joining the store to rows by text selects the labels those rows need, so
+    the texts are not recomputed to filter the store.
+    """
     wanted = texts.select("Feedback").filter(F.col("Feedback").isNotNull()).distinct()
     stored = read_label_store(spark, path)
     new = wanted.join(stored.select("Feedback"), "Feedback", "left_anti")
     labelled = classifier(new).select("Feedback", "Sentiment", F.current_timestamp().alias("labelled_at"))
     labelled.write.mode("append").parquet(path)
-    return read_label_store(spark, path).join(wanted, "Feedback", "left_semi")
+    return read_label_store(spark, path)

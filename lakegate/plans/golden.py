@@ -22,7 +22,7 @@ from lakegate.operators import conform, dedup, reports
 from lakegate.operators.sentiment import lexicon_classifier, lexicon_sentiment, update_label_store
 from lakegate.operators.validate import validate, valid_side
 from lakegate.operators.versions import processed
-from lakegate.session import work_folder
+from lakegate.session import cut_lineage, work_folder
 from lakegate.sources.tables import RecordTables
 
 DEDUP_COLUMNS = {
@@ -96,6 +96,18 @@ class GoldenBuild:
     def feedback(self) -> DataFrame:
         return conform.known_only(self.deduplicated(FEEDBACK), self.customer_ids)
 
+    def materialize(self) -> "GoldenBuild":
+        """Cut the lineage of the clean inputs when several actions will read them.
+
+        The clean customers, purchases and feedback are checkpointed into the
+        session's checkpoint folder, so writing the golden table and counting
+        the clean records do not each re-read and re-validate the raw files.
+        """
+        self.__dict__["customers"] = cut_lineage(self.customers)
+        self.__dict__["purchases"] = cut_lineage(self.purchases)
+        self.__dict__["feedback"] = cut_lineage(self.feedback)
+        return self
+
     # -- rollups and the customer grain ----------------------------------
     @cached_property
     def purchase_roll(self) -> DataFrame:

@@ -22,7 +22,9 @@ def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_label_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build(spark, tables_dir).labels
+    """The stored label of every distinct known feedback text (labelling only texts new to the store)."""
+    b = build(spark, tables_dir)
+    return b.labels.join(b.feedback.select("Feedback").distinct(), "Feedback", "left_semi")
 
 
 def build_prompt_batches(spark: SparkSession, tables_dir: str, batch_size: int = sentiment.DEFAULT_BATCH_SIZE) -> DataFrame:

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder and return the checkpointed frame.
+
+    Used where several actions read the same expensive result: it is computed
+    once and later actions read the written files, which also survive the
+    loss of the executors that computed them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, purpose: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root; a new one per call unless ``fresh`` is False."""
     base = f"{checkpoint_root(spark)}/lakegate/{purpose}"

@@ -82,5 +82,5 @@ def test_label_store_keeps_existing_labels(spark):
     assert {r["Sentiment"] for r in a.collect()} == {"Positive"}
     b = sentiment.update_label_store(spark, texts(spark, ["two", "three"]), path, second)
     got = {r["Feedback"]: r["Sentiment"] for r in b.collect()}
-    assert got == {"two": "Positive", "three": "Negative"}
+    assert got == {"one": "Positive", "two": "Positive", "three": "Negative"}
     assert calls == [2, 1]
