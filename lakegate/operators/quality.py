@@ -136,3 +136,34 @@ def duplicate_key_conflicts(validated: dict[Dataset, DataFrame]) -> DataFrame:
         F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("variants")
     )
     return per_key.filter(F.col("variants") >= 2)
+
+
+FOLDER_MONTH = r"\Araw/[^/]+/([0-9]{4})/([0-9]{2})/"
+
+
+def late_file_uploads(files: DataFrame) -> DataFrame:
+    """Files uploaded in a later month than the ``yyyy/MM`` folder of their key.
+
+    ``files`` holds ``(dataset, source_file, uploaded_at)`` per file version.
+    """
+    year = F.regexp_extract("source_file", FOLDER_MONTH, 1)
+    month = F.regexp_extract("source_file", FOLDER_MONTH, 2)
+    folder = F.when(year != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    tagged = files.withColumn("folder_month", folder)
+    months_late = (F.year(F.to_date("uploaded_at")) * 12 + F.month(F.to_date("uploaded_at"))) - (
+        F.year("folder_month") * 12 + F.month("folder_month")
+    )
+    return tagged.withColumn("months_late", months_late.cast("int")).filter(F.col("months_late") >= 1).select(
+        "dataset", "source_file", "folder_month", "uploaded_at", "months_late"
+    )
+
+
+def purchase_backfills(valid_purchases: DataFrame, days: int = 90) -> DataFrame:
+    """Per purchase file: valid purchases dated more than ``days`` before the upload."""
+    lag = F.datediff(F.to_date("uploaded_at"), F.col("PurchaseDate"))
+    per_file = valid_purchases.groupBy("source_file", "uploaded_at").agg(
+        F.count(F.lit(1)).alias("valid_records"),
+        F.count_if(lag > days).alias("backfilled_records"),
+        F.min(F.when(lag > days, F.col("PurchaseDate"))).alias("oldest_purchase_date"),
+    )
+    return per_file.filter(F.col("backfilled_records") > 0)

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.datasets import DATASETS
 from lakegate.operators import arrivals
 from lakegate.operators.validate import validate
 from lakegate.operators.versions import with_suffix
@@ -54,8 +53,12 @@ def validate_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.arrival_decisions(_notices(spark, tables_dir), version_counts(tables))
 
 
+def notice_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.notice_delivery_lag(_notices(spark, tables_dir))
+
+
 __all__ = [
-    "DATASETS",
+    "notice_delivery_lag",
     "dedupe_notifications",
     "current_object_versions",
     "scan_zone_by_format",

@@ -388,7 +388,30 @@ UNION ALL
 SELECT 'run_failed', to_timestamp(floor(epoch(written_at) / 3600) * 3600), CAST(count(DISTINCT job_id) AS DOUBLE)
   FROM run_events WHERE status = 'FAILED' GROUP BY 2"""
 
+LATE_FILE_UPLOADS = WITH_RECORDS + r""" SELECT dataset, source_file, folder_month, uploaded_at, months_late FROM (
+  SELECT dataset, source_file, uploaded_at,
+    make_date(CAST(regexp_extract(source_file, '^raw/[^/]+/([0-9]{4})/([0-9]{2})/', 1) AS INT),
+              CAST(regexp_extract(source_file, '^raw/[^/]+/([0-9]{4})/([0-9]{2})/', 2) AS INT), 1) AS folder_month
+  FROM (SELECT DISTINCT dataset, source_file, uploaded_at FROM recs)
+  WHERE regexp_matches(source_file, '^raw/[^/]+/[0-9]{4}/[0-9]{2}/')),
+  LATERAL (SELECT CAST((year(CAST(uploaded_at AS DATE)) * 12 + month(CAST(uploaded_at AS DATE)))
+                     - (year(folder_month) * 12 + month(folder_month)) AS INT) AS months_late)
+  WHERE months_late >= 1"""
+PURCHASE_BACKFILLS = ALL + r""" SELECT source_file, uploaded_at, count(*) AS valid_records,
+  count(*) FILTER (WHERE CAST(uploaded_at AS DATE) - d > 90) AS backfilled_records,
+  min(d) FILTER (WHERE CAST(uploaded_at AS DATE) - d > 90) AS oldest_purchase_date
+  FROM cur_pur WHERE reject_reason IS NULL GROUP BY source_file, uploaded_at
+  HAVING count(*) FILTER (WHERE CAST(uploaded_at AS DATE) - d > 90) > 0"""
+NOTICE_DELIVERY_LAG = r"""
+SELECT CAST(event_time AS DATE) AS day, count(*) AS notices,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late_notices,
+  max((epoch_us(received_at) - epoch_us(event_time)) / 1000000.0) AS max_lag_seconds
+FROM (SELECT DISTINCT * FROM landed_objects) GROUP BY 1"""
+
 QUERIES = {
+    "late_file_uploads": LATE_FILE_UPLOADS,
+    "purchase_backfills": PURCHASE_BACKFILLS,
+    "notice_delivery_lag": NOTICE_DELIVERY_LAG,
     "validate_customers": VALIDATE_CUSTOMERS,
     "validate_purchases": VALIDATE_PURCHASES,
     "validate_feedback": VALIDATE_FEEDBACK,

@@ -42,3 +42,15 @@ def record_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_key_conflicts(build(spark, tables_dir).validated_all)
+
+
+def late_file_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current supported files uploaded in a later month than their folder names."""
+    b = build(spark, tables_dir)
+    files = quality.tag(b.validated_all).select("dataset", "source_file", "uploaded_at").distinct()
+    return quality.late_file_uploads(files)
+
+
+def purchase_backfills(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Purchase files whose valid purchases include ones dated more than ``days`` before the upload."""
+    return quality.purchase_backfills(build(spark, tables_dir).valid(PURCHASES), days)
