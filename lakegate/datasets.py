@@ -1,6 +1,6 @@
-"""Declared contracts of the three raw datasets.
+"""Declared shape and rules of the three raw datasets.
 
-Each dataset is one preset of the same contract: the table that holds its raw
+Each dataset is one preset of the same description: the table that holds its raw
 records, the file suffix that selects its format, its raw string fields, the
 fields its validator requires, and the key that deduplication keeps unique.
 Every raw record carries its lineage: the object key it came from

@@ -408,7 +408,43 @@ SELECT CAST(event_time AS DATE) AS day, count(*) AS notices,
   max((epoch_us(received_at) - epoch_us(event_time)) / 1000000.0) AS max_lag_seconds
 FROM (SELECT DISTINCT * FROM landed_objects) GROUP BY 1"""
 
+VALIDATE_ARRIVAL_JOB = "WITH " + ",".join([CUSTOMERS_CHECKED, PURCHASES_CHECKED, FEEDBACK_CHECKED]) + r""",
+counts AS (
+  SELECT source_file, uploaded_at, count(*) FILTER (WHERE reject_reason IS NULL) AS v,
+         count(*) FILTER (WHERE reject_reason IS NOT NULL) AS i
+  FROM (SELECT source_file, uploaded_at, reject_reason FROM cust_checked WHERE ends_with(source_file, '.xml')
+        UNION ALL SELECT source_file, uploaded_at, reject_reason FROM pur_checked WHERE ends_with(source_file, '.json')
+        UNION ALL SELECT source_file, uploaded_at, reject_reason FROM fb_checked WHERE ends_with(source_file, '.csv'))
+  GROUP BY source_file, uploaded_at),
+n AS (
+  SELECT DISTINCT ON (notice_id) notice_id, object_key, event_time, received_at,
+    CASE WHEN starts_with(object_key, 'raw/') AND (ends_with(object_key, '.xml') OR ends_with(object_key, '.json')
+              OR ends_with(object_key, '.csv')) THEN 'processed' ELSE 'unsupported' END AS status
+  FROM landed_objects),
+nc AS (
+  SELECT n.*, CASE WHEN status = 'processed' THEN COALESCE(c.v, 0) END AS valid_records,
+              CASE WHEN status = 'processed' THEN COALESCE(c.i, 0) END AS invalid_records
+  FROM n LEFT JOIN counts c ON c.source_file = n.object_key AND c.uploaded_at = n.event_time),
+seen AS (
+  SELECT cur.notice_id, p.object_key, arg_max(p.valid_records, p.event_time) AS v, arg_max(p.invalid_records, p.event_time) AS i
+  FROM nc cur JOIN nc p ON p.status = 'processed' AND (p.received_at, p.notice_id) <= (cur.received_at, cur.notice_id)
+  GROUP BY cur.notice_id, p.object_key),
+totals AS (SELECT notice_id, sum(v) AS tv, sum(i) AS ti FROM seen GROUP BY notice_id)
+SELECT nc.notice_id, object_key, status, valid_records, invalid_records,
+  CAST(COALESCE(tv, 0) AS BIGINT) AS total_valid, CAST(COALESCE(ti, 0) AS BIGINT) AS total_invalid,
+  COALESCE(100.0 * tv / NULLIF(tv + ti, 0), 0.0) AS dq_score, COALESCE(tv, 0) > 0 AS launch
+FROM nc LEFT JOIN totals USING (notice_id)"""
+
+SCAN_CSV_FEEDBACK = f"""
+SELECT source_file, record_pos, NULLIF(CustomerID, '') AS CustomerID, NULLIF(Rating, '') AS Rating,
+       NULLIF(Feedback, '') AS Feedback, NULLIF(Channel, '') AS Channel
+FROM {_current('feedback', '.csv')}"""
+
 QUERIES = {
+    "validate_arrival_job": VALIDATE_ARRIVAL_JOB,
+    "scan_csv_feedback": SCAN_CSV_FEEDBACK,
+    "stream_validate_arrivals": ROUTE_TO_ZONES,
+    "stream_running_dq": DQ_SCORE,
     "late_file_uploads": LATE_FILE_UPLOADS,
     "purchase_backfills": PURCHASE_BACKFILLS,
     "notice_delivery_lag": NOTICE_DELIVERY_LAG,
