@@ -85,8 +85,9 @@ class GoldenBuild:
 
     @cached_property
     def customer_ids(self) -> DataFrame:
-        # Same set as the keys of ``customers``, without carrying the payload.
-        return self.valid(CUSTOMERS).select("customer_key").distinct()
+        # The keys of the deduplicated customers (unique already): the build
+        # computes them anyway, so every semi join shares that one aggregate.
+        return self.customers.select("customer_key")
 
     @cached_property
     def purchases(self) -> DataFrame:
