@@ -41,12 +41,12 @@ CSV_OPTIONS = {
 }
 
 
-def _key_from_path(root: str) -> Column:
+def _key_from_path(root: str, path: Column | None = None) -> Column:
     """Object key: the scanned file's path relative to ``root``."""
     marker = root.rstrip("/") + "/"
     if "://" in marker:
         marker = marker.split("://", 1)[1]
-    path = F.col("_metadata.file_path")
+    path = F.col("_metadata.file_path") if path is None else path
     start = F.locate(marker, path)
     return F.when(start > 0, path.substr(start + F.lit(len(marker)), F.lit(1 << 30)))
 

@@ -26,9 +26,18 @@ from lakegate.sources.files import ELEMENT_ARRAY, XML_ROW, _key_from_path, _raw_
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        _key_from_path(root).alias("object_key"), F.col("length").alias("size_bytes")
+    """Every file under ``root`` with its size; zero-length files included.
+
+    A file scan yields no split, hence no row, for an empty file, so the file
+    list comes from the scan's file index (metadata only) and the sizes from a
+    ``binaryFile`` scan that leaves the content column unread.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "path string")
+    listed = listed.select(_key_from_path(root, F.col("path")).alias("object_key"))
+    sizes = scan.select(_key_from_path(root).alias("object_key"), F.col("length").alias("size_bytes"))
+    return listed.join(sizes, "object_key", "left").select(
+        "object_key", F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes")
     ).withColumn("format", format_of(F.col("object_key")))
 
 
