@@ -79,12 +79,7 @@ def newest_unprocessed(notices: DataFrame, processed: DataFrame) -> DataFrame:
 
 def running_totals(spark: SparkSession, layout: zones.ZoneLayout) -> DataFrame:
     """Valid and invalid records over the current version of every processed file, and the score."""
-    current = zones.current_manifest(spark, layout)
-    totals = current.agg(
-        F.coalesce(F.sum(F.when(F.col("zone") == zones.VALIDATED, F.col("records"))), F.lit(0)).cast("long").alias("valid_records"),
-        F.coalesce(F.sum(F.when(F.col("zone") == zones.ERROR, F.col("records"))), F.lit(0)).cast("long").alias("invalid_records"),
-    )
-    return totals.withColumn("dq_score", quality.score(F.col("valid_records"), F.col("invalid_records")))
+    return zones.zone_totals(spark, layout)
 
 
 class ArrivalBatch:
