@@ -440,7 +440,23 @@ SELECT source_file, record_pos, NULLIF(CustomerID, '') AS CustomerID, NULLIF(Rat
        NULLIF(Feedback, '') AS Feedback, NULLIF(Channel, '') AS Channel
 FROM {_current('feedback', '.csv')}"""
 
+QUARANTINE_SPLIT = "WITH " + ",".join([CUSTOMERS_CHECKED, PURCHASES_CHECKED, FEEDBACK_CHECKED]) + r"""
+SELECT 'customer_details' AS dataset, c.source_file, c.uploaded_at, c.record_pos,
+  CASE WHEN c.reject_reason IS NULL THEN 'valid' ELSE 'quarantine' END AS side, c.reject_reason,
+  CAST(json_object('CustomerID', d.CustomerID, 'Name', d.Name, 'City', d.City, 'Email', d.Email) AS VARCHAR) AS raw
+FROM cust_checked c JOIN customer_details d USING (source_file, uploaded_at, record_pos)
+UNION ALL
+SELECT 'purchases', source_file, uploaded_at, record_pos,
+  CASE WHEN reject_reason IS NULL THEN 'valid' ELSE 'quarantine' END, reject_reason, element
+FROM pur_checked
+UNION ALL
+SELECT 'feedback', source_file, uploaded_at, record_pos,
+  CASE WHEN reject_reason IS NULL THEN 'valid' ELSE 'quarantine' END, reject_reason,
+  CAST(json_object('CustomerID', CustomerID, 'Rating', RawRating, 'Feedback', Feedback, 'Channel', Channel) AS VARCHAR)
+FROM fb_checked"""
+
 QUERIES = {
+    "quarantine_split": QUARANTINE_SPLIT,
     "validate_arrival_job": VALIDATE_ARRIVAL_JOB,
     "scan_csv_feedback": SCAN_CSV_FEEDBACK,
     "stream_validate_arrivals": ROUTE_TO_ZONES,
