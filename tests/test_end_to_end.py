@@ -93,7 +93,8 @@ def test_wide_and_golden(build):
 
 
 def test_labels(build):
-    labels = {r["Feedback"]: r["Sentiment"] for r in build.labels.collect()}
+    own = build.labels.join(build.feedback.select("Feedback"), "Feedback", "left_semi")
+    labels = {r["Feedback"]: r["Sentiment"] for r in own.collect()}
     assert labels == {"Great product, love it": "Positive", "Terrible support": "Negative", "Arrived on Tuesday": "Neutral"}
 
 
