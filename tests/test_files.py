@@ -89,3 +89,21 @@ def test_zones_route_and_replace(spark):
 def test_zone_key_replaces_only_leading_raw(spark):
     df = spark.createDataFrame([("raw/purchases/raw/x.json",)], "k string")
     assert df.select(zones.zone_key(F.col("k"), "validated")).first()[0] == "validated/purchases/raw/x.json"
+
+
+def test_json_array_export_round_trip(spark):
+    elements = ['{"CustomerID": 1, "Product": 123}', '"just text"', "[1, 2]"]
+    df = purchases(spark, elements).unionByName(purchases(spark, ["null"], source="raw/purchases/q.json"))
+    out = folder()
+    files.write_json_arrays(df, out)
+    docs = spark.read.text(out, wholetext=True).select("source_file", F.from_json("value", "array<variant>").alias("a"))
+    got = {
+        (r["source_file"], i + 1): r2
+        for r in docs.select("source_file", F.transform("a", lambda v: F.to_json(v)).alias("a")).collect()
+        for i, r2 in enumerate(r["a"])
+    }
+    want = {
+        (r["source_file"], r["record_pos"]): r["e"]
+        for r in df.select("source_file", "record_pos", F.to_json(F.parse_json("element")).alias("e")).collect()
+    }
+    assert got == want
