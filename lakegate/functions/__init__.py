@@ -8,7 +8,7 @@ from lakegate.functions.rules import (
     strip_unicode,
     valid_ymd_date,
 )
-from lakegate.functions.jsonvalue import JsonElement
+from lakegate.functions.jsonvalue import with_json_fields
 from lakegate.functions.text import lexicon_score, normalize_sentiment_label, score_to_label
 
 __all__ = [
@@ -18,7 +18,7 @@ __all__ = [
     "parse_ymd_date",
     "strip_unicode",
     "valid_ymd_date",
-    "JsonElement",
+    "with_json_fields",
     "lexicon_score",
     "normalize_sentiment_label",
     "score_to_label",

@@ -2,16 +2,23 @@
 
 A purchase element is kept as its exact JSON text. It is parsed once into a
 VARIANT with ``try_parse_json`` (malformed text gives null instead of failing
-the job), and each field is then read with ``try_variant_get``, which tells a
-missing key (SQL null) from a key holding JSON null, and with
+the job). Each field is then read with ``try_variant_get``, which tells a
+missing key (SQL null) from a key holding JSON null, and typed with
 ``schema_of_variant``, which tells a JSON string from a number. A JSON integer
 literal always parses to an integer type; a literal with a fraction or an
 exponent parses to DECIMAL or DOUBLE even when its value is whole.
+
+``with_json_fields`` adds the fields in stages — the field values, then their
+types, then their text — each stage a projection over the previous one. Every
+later expression refers to a column instead of repeating the field lookup, so
+each field is read once per row and the query plan stays small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions.rules import decimal_text, positive_finite
@@ -37,63 +44,55 @@ def is_number_type(variant_type: Column) -> Column:
     return variant_type.isin(*INTEGER_TYPES, *FLOAT_TYPES) | variant_type.startswith("DECIMAL")
 
 
-class JsonElement:
-    """Field accessors over one JSON text column.
+def field(name: str) -> Column:
+    """The field as a VARIANT: null when the key is absent or the element is not an object."""
+    return F.col(f"_f_{name}")
+
 
-    Pass ``value`` when the parsed VARIANT is already a column (see
-    ``with_parsed``), so the text is parsed once per row.
-    """
+def field_type(name: str) -> Column:
+    return F.col(f"_t_{name}")
 
-    def __init__(self, text: Column, value: Column | None = None):
-        self.text = text
-        self.value = F.try_parse_json(text) if value is None else value
 
-    def is_object(self) -> Column:
-        # Checking the first token is much cheaper than describing the whole value.
-        return F.coalesce(self.value.isNotNull() & self.text.rlike(OBJECT_START), F.lit(False))
+def field_text(name: str) -> Column:
+    """The field's text when it is a JSON string, else null."""
+    return F.col(f"_s_{name}")
 
-    def json_type(self) -> Column:
-        return json_type_name(F.schema_of_variant(self.value))
 
-    def field(self, name: str) -> Column:
-        """The field as a VARIANT: SQL null when the key is absent or the element is no object."""
-        return F.when(self.is_object(), F.try_variant_get(self.value, f"$.{name}", "variant"))
+def with_json_fields(df: DataFrame, text_col: str, parsed_col: str, names: Sequence[str]) -> DataFrame:
+    """Adds ``_is_object`` and, per name, ``_f_<name>``, ``_t_<name>`` and ``_s_<name>``."""
+    parsed, text = F.col(parsed_col), F.col(text_col)
+    # Checking the first token is much cheaper than describing the whole value.
+    is_object = F.coalesce(parsed.isNotNull() & text.rlike(OBJECT_START), F.lit(False))
+    df = df.select("*", is_object.alias("_is_object"))
+    df = df.select(
+        "*", *[F.when(F.col("_is_object"), F.try_variant_get(parsed, f"$.{n}", "variant")).alias(f"_f_{n}") for n in names]
+    )
+    df = df.select("*", *[F.schema_of_variant(field(n)).alias(f"_t_{n}") for n in names])
+    return df.select(
+        "*",
+        *[F.when(field_type(n) == "STRING", F.try_variant_get(field(n), "$", "string")).alias(f"_s_{n}") for n in names],
+    )
 
-    def has_key(self, name: str) -> Column:
-        return F.coalesce(self.field(name).isNotNull(), F.lit(False))
 
-    def field_type(self, name: str) -> Column:
-        return F.schema_of_variant(self.field(name))
+def has_key(name: str) -> Column:
+    """The key exists (a JSON null value counts as present)."""
+    return F.coalesce(field(name).isNotNull(), F.lit(False))
 
-    def string_field(self, name: str) -> Column:
-        """The field's text when it is a JSON string, else null."""
-        return F.when(self.field_type(name) == "STRING", F.try_variant_get(self.field(name), "$", "string"))
 
-    def digit_id(self, name: str) -> tuple[Column, Column]:
-        """(ok, value) for a JSON integer literal >= 0 or a JSON string of ASCII digits within 64 bits."""
-        kind = self.field_type(name)
-        as_int = F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(self.field(name), "$", "bigint"))
-        as_int = F.when(as_int >= 0, as_int)
-        text = F.when(kind == "STRING", F.try_variant_get(self.field(name), "$", "string"))
-        as_text = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
-        value = F.coalesce(as_int, as_text)
-        return F.coalesce(value.isNotNull(), F.lit(False)), value
+def digit_id_value(name: str) -> Column:
+    """The id of a JSON integer literal >= 0 or a JSON string of ASCII digits within 64 bits, else null."""
+    as_int = F.when(field_type(name).isin(*INTEGER_TYPES), F.try_variant_get(field(name), "$", "bigint"))
+    as_text = F.when(field_text(name).rlike(r"\A[0-9]+\z"), field_text(name).try_cast("bigint"))
+    return F.coalesce(F.when(as_int >= 0, as_int), as_text)
 
-    def positive_amount(self, name: str) -> tuple[Column, Column]:
-        """(ok, value) for a JSON number or decimal-number string that is finite and above zero.
 
-        The value is the exact decimal rounded once to the nearest double.
-        """
-        kind = self.field_type(name)
-        number = F.when(is_number_type(kind), F.try_variant_get(self.field(name), "$", "double"))
-        text = F.when(kind == "STRING", F.try_variant_get(self.field(name), "$", "string"))
-        from_text = F.when(decimal_text(text), text.try_cast("double"))
-        value = F.coalesce(number, from_text)
-        ok = positive_finite(value)
-        return ok, F.when(ok, value)
+def amount_value(name: str) -> Column:
+    """A JSON number, or a string holding only a decimal number, as the nearest double; else null."""
+    number = F.when(is_number_type(field_type(name)), F.try_variant_get(field(name), "$", "double"))
+    from_text = F.when(decimal_text(field_text(name)), field_text(name).try_cast("double"))
+    return F.coalesce(number, from_text)
 
 
-def with_parsed(df, text_col: str, parsed_col: str = "_json"):
-    """Add the parsed VARIANT of a JSON text column and return (df, accessor)."""
-    out = df.withColumn(parsed_col, F.try_parse_json(F.col(text_col)))
-    return out, JsonElement(F.col(text_col), F.col(parsed_col))
+def positive_amount_ok(value: Column) -> Column:
+    """The amount is finite and above zero."""
+    return positive_finite(value)

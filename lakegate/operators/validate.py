@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES, Dataset
-from lakegate.functions.jsonvalue import JsonElement
+from lakegate.functions import jsonvalue as jv
 from lakegate.functions.rules import digit_key, int_in_range, non_blank, parse_ymd_date
 
 LINEAGE_COLS = ["source_file", "uploaded_at", "record_pos"]
@@ -80,31 +80,34 @@ def validate_customers(df: DataFrame) -> DataFrame:
     )
 
 
+PURCHASE_FIELDS = ("CustomerID", "Amount", "Product", "Date")
+
+
 def purchase_rules(df: DataFrame) -> DataFrame:
-    """Adds the rule outcomes and typed values of purchase elements as columns."""
+    """Adds the rule outcomes and typed values of purchase elements as columns.
+
+    Built in stages (parse, fields, values, verdicts) so each step refers to
+    columns of the previous one rather than repeating field lookups.
+    """
     parsed = evaluate_once(df, [F.try_parse_json(F.col("element")).alias("_json")])
-    js = JsonElement(F.col("element"), F.col("_json"))
-    id_ok, key = js.digit_id("CustomerID")
-    amount_ok, amount = js.positive_amount("Amount")
-    product = js.string_field("Product")
-    raw_date = js.string_field("Date")
-    date = parse_ymd_date(raw_date)
-    return parsed.select(
+    fields = jv.with_json_fields(parsed, "element", "_json", PURCHASE_FIELDS)
+    values = fields.select(
         "*",
-        js.is_object().alias("_is_object"),
-        id_ok.alias("_id_ok"),
-        key.alias("_key"),
+        jv.digit_id_value("CustomerID").alias("_key"),
+        jv.amount_value("Amount").alias("_amount_value"),
+        parse_ymd_date(jv.field_text("Date")).alias("_date"),
+    )
+    amount_ok = jv.positive_amount_ok(F.col("_amount_value"))
+    return values.select(
+        "*",
+        F.coalesce(F.col("_key").isNotNull(), F.lit(False)).alias("_id_ok"),
         amount_ok.alias("_amount_ok"),
-        amount.alias("_amount"),
-        non_blank(product).alias("_product_ok"),
-        product.alias("_product"),
-        raw_date.alias("_raw_date"),
-        date.alias("_date"),
-        F.coalesce(date.isNotNull(), F.lit(False)).alias("_date_ok"),
-        F.coalesce(
-            js.has_key("CustomerID") & js.has_key("Amount") & js.has_key("Product") & js.has_key("Date"),
-            F.lit(False),
-        ).alias("_present"),
+        F.when(amount_ok, F.col("_amount_value")).alias("_amount"),
+        non_blank(jv.field_text("Product")).alias("_product_ok"),
+        jv.field_text("Product").alias("_product"),
+        jv.field_text("Date").alias("_raw_date"),
+        F.coalesce(F.col("_date").isNotNull(), F.lit(False)).alias("_date_ok"),
+        reduce(lambda a, b: a & b, [jv.has_key(n) for n in PURCHASE_FIELDS]).alias("_present"),
     )
 
 

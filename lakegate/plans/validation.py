@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES
-from lakegate.functions.jsonvalue import with_parsed
-from lakegate.functions.rules import digit_key, int_in_range, non_blank, parse_ymd_date
+from lakegate.functions.rules import digit_key, int_in_range, non_blank
 from lakegate.operators import validate as v
 from lakegate.session import work_folder
 from lakegate.sources.tables import RecordTables
@@ -86,9 +85,8 @@ def rule_non_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_positive_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df, js = with_parsed(_tables(spark, tables_dir).purchases, "element")
-    ok, amount = js.positive_amount("Amount")
-    return df.select(*LINEAGE, ok.alias("ok"), amount.alias("amount"))
+    checked = v.purchase_rules(_tables(spark, tables_dir).purchases)
+    return checked.select(*LINEAGE, F.col("_amount_ok").alias("ok"), F.col("_amount").alias("amount"))
 
 
 def rule_int_range(spark: SparkSession, tables_dir: str, lo: int = 1, hi: int = 5) -> DataFrame:
@@ -97,12 +95,10 @@ def rule_int_range(spark: SparkSession, tables_dir: str, lo: int = 1, hi: int =
 
 
 def rule_valid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df, js = with_parsed(_tables(spark, tables_dir).purchases, "element")
-    raw = js.string_field("Date")
-    return df.select(*LINEAGE, raw.alias("raw_date"), F.coalesce(parse_ymd_date(raw).isNotNull(), F.lit(False)).alias("ok"))
+    checked = v.purchase_rules(_tables(spark, tables_dir).purchases)
+    return checked.select(*LINEAGE, F.col("_raw_date").alias("raw_date"), F.col("_date_ok").alias("ok"))
 
 
 def parse_purchase_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df, js = with_parsed(_tables(spark, tables_dir).purchases, "element")
-    raw = js.string_field("Date")
-    return df.select(*LINEAGE, raw.alias("PurchaseRawDate"), parse_ymd_date(raw).alias("PurchaseDate"))
+    checked = v.purchase_rules(_tables(spark, tables_dir).purchases)
+    return checked.select(*LINEAGE, F.col("_raw_date").alias("PurchaseRawDate"), F.col("_date").alias("PurchaseDate"))
