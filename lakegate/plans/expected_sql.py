@@ -455,7 +455,26 @@ SELECT 'feedback', source_file, uploaded_at, record_pos,
   CAST(json_object('CustomerID', CustomerID, 'Rating', RawRating, 'Feedback', Feedback, 'Channel', Channel) AS VARCHAR)
 FROM fb_checked"""
 
+# The sinks number records by their order within the written file, which holds
+# only the valid records of the current version.
+SINK_CSV = ALL + r""" SELECT source_file,
+  CAST(row_number() OVER (PARTITION BY source_file ORDER BY record_pos) AS INT) AS record_pos,
+  NULLIF(CustomerID, '') AS CustomerID, NULLIF(RawRating, '') AS Rating, NULLIF(Feedback, '') AS Feedback,
+  NULLIF(Channel, '') AS Channel
+FROM cur_fb WHERE reject_reason IS NULL"""
+SINK_JSON = ALL + r""" SELECT source_file,
+  CAST(row_number() OVER (PARTITION BY source_file ORDER BY record_pos) AS INT) AS record_pos, element
+FROM cur_pur WHERE reject_reason IS NULL"""
+SINK_XML = ALL + r""" SELECT c.source_file,
+  CAST(row_number() OVER (PARTITION BY c.source_file ORDER BY c.record_pos) AS INT) AS record_pos,
+  c.CustomerID, c.Name, c.City, NULLIF(d.Email, '') AS Email
+FROM cur_cust c JOIN customer_details d USING (source_file, uploaded_at, record_pos)
+WHERE c.reject_reason IS NULL"""
+
 QUERIES = {
+    "sink_csv": SINK_CSV,
+    "sink_json": SINK_JSON,
+    "sink_xml": SINK_XML,
     "quarantine_split": QUARANTINE_SPLIT,
     "validate_arrival_job": VALIDATE_ARRIVAL_JOB,
     "scan_csv_feedback": SCAN_CSV_FEEDBACK,
