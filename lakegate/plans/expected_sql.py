@@ -471,7 +471,13 @@ SINK_XML = ALL + r""" SELECT c.source_file,
 FROM cur_cust c JOIN customer_details d USING (source_file, uploaded_at, record_pos)
 WHERE c.reject_reason IS NULL"""
 
+# An empty child reads back as empty text; a missing child as null.
+SCAN_XML_CUSTOMERS = f"""
+SELECT source_file, record_pos, CustomerID, Name, City, Email
+FROM {_current('customer_details', '.xml')}"""
+
 QUERIES = {
+    "scan_xml_customers": SCAN_XML_CUSTOMERS,
     "sink_csv": SINK_CSV,
     "sink_json": SINK_JSON,
     "sink_xml": SINK_XML,
