@@ -55,7 +55,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     once and later actions read the written files, which also survive the
     loss of the executors that computed them.
     """
-    checkpoint_root(df.sparkSession)
+    root = checkpoint_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
