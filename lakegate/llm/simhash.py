@@ -39,16 +39,17 @@ def text_fingerprint(text: bytes) -> int:
     return int.from_bytes(np.packbits(2 * bits > shingles).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of each row; a null text has no words."""
+def fingerprints(docs: DataFrame, *kept: str) -> DataFrame:
+    """``fingerprint`` and the columns ``kept`` of each row; a null text has no words."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
             found = [text_fingerprint(text) for text in texts.cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [*map(batch.column, kept), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "fingerprint"])
 
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("fingerprint", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(compute, schema)
+    schema = T.StructType([*(docs.schema[name] for name in kept), T.StructField("fingerprint", T.LongType())])
+    return docs.select(*kept, "text").mapInArrow(compute, schema)
 
 
 def _gray_rank(bits: Column) -> Column:
@@ -104,21 +105,34 @@ def fingerprint_links(prints: DataFrame, most: int) -> DataFrame:
     return rows.mapInArrow(search, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, most: int = MOST_BITS) -> DataFrame:
+def near_duplicates(docs: DataFrame, *kept: str, most: int = MOST_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of each row of ``docs``.
 
     ``component_id`` is the smallest id of the documents that are linked with the
     row's, directly or through others, itself included. Repeated rows and equal
     texts are linked; so are all texts without words. A row without id belongs to a
-    component, but gives it no name.
+    component, but gives it no name. ``component`` tells components apart by a
+    fingerprint, also where no row has an id. The columns ``kept`` follow.
     """
-    prints = stored(fingerprints(docs), "fingerprints")
+    prints = stored(fingerprints(docs, "doc_id", *kept), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(fingerprint_links(prints, most), "a", "b").withColumnRenamed("node", "fingerprint")
     named = firsts.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     named = stored(named, "fingerprint-groups")
     ids = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = stored(named.join(ids, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return prints.join(ids, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    ids = stored(named.join(ids, "component").select("fingerprint", "component", "component_id"), "fingerprint-groups")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return prints.join(ids, "fingerprint").select("doc_id", digits, "component_id", "component", *kept)
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each component: that with the smallest id; rows without id come last.
+
+    Of rows with equal id and text one stays.
+    """
+    key = "_row_key"
+    keyed = docs.withColumn(key, F.md5(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
+    found = near_duplicates(keyed, key).groupBy("component")
+    first = found.agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", key)).alias("first"))
+    kept = stored(first.select(f"first.{key}"), "near-duplicates")
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
