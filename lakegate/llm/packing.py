@@ -44,7 +44,11 @@ _PLACE = ["sequence_id", "offset"]
 
 
 class WordIds(dict):
-    """Token ids of each word, as little-endian unsigned 32-bit numbers."""
+    """Token ids of each word, as little-endian unsigned 32-bit numbers.
+
+    The vocabulary has no capitals and parts letters and digits from the marks
+    after them, so "Word," is found as "word" and ",".
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -54,8 +58,15 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MOST_REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = found = b"".join(i.to_bytes(4, "little") for i in ids)
+        small = word.lower()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
+            found = self[small[:-1]] + self[word[-1:]]
+        elif small != word:
+            found = self[small]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = b"".join(i.to_bytes(4, "little") for i in ids)
+        self[word] = found
         return found
 
 
@@ -66,7 +77,7 @@ def word_ids(definition: str) -> WordIds:
 
 
 def text_ids(table: WordIds, text: bytes) -> bytes:
-    """Ids of a whole text, closed by ``END_OF_TEXT``. Valid for vocabularies that drop white space."""
+    """Ids of a whole text, closed by ``END_OF_TEXT``. Valid for vocabularies that drop case and white space."""
     return b"".join(map(table.__getitem__, text.split())) + END_OF_TEXT.to_bytes(4, "little")
 
 
