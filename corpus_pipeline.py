@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegate.llm.decontamination import contamination
+from lakegate.llm.decontamination import without_contaminated
 from lakegate.llm.packing import pack
 from lakegate.llm.pseudonyms import with_pseudonyms
 from lakegate.llm.quality import quality_verdicts
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without substantial passages of the benchmark."""
-    return contamination(docs, read_table(spark, sf_dir, "benchmark")).where("NOT contaminated").select(docs.columns)
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

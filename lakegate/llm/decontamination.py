@@ -54,12 +54,16 @@ def _lowest_in_windows(phrases: Column) -> Column:
 
 
 def _phrase_rows(texts: DataFrame, *keys: str) -> DataFrame:
-    """``keys``, ``phrase`` and ``place`` of the kept phrases of ``words``."""
-    rows = texts.withColumn("phrases", _phrases(F.col("words"))).select(
-        *keys, F.explode(_lowest_in_windows(F.col("phrases"))).alias("kept")
-    )
-    place = F.col("kept").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-    return rows.select(*keys, F.shiftright("kept", _PLACE_BITS).alias("phrase"), place.alias("place"))
+    """``phrase``, with the place ``at`` where the windows that hold it begin, and the words ``around`` it that these have."""
+
+    def row(kept: Column) -> Column:
+        place = kept.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
+        at = F.greatest(place - (WINDOW - PHRASE), F.lit(1))
+        around = F.slice(F.col("words"), at, place + WINDOW - at)
+        return F.struct(F.shiftright(kept, _PLACE_BITS).alias("phrase"), at.alias("at"), around.alias("around"))
+
+    hashed = texts.withColumn("phrases", _phrases(F.col("words")))
+    return hashed.select(*keys, F.inline(F.transform(_lowest_in_windows(F.col("phrases")), row)))
 
 
 def _joined_words(words: Column, at: Column, size: Column | int) -> Column:
@@ -76,53 +80,34 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return rows.groupBy("window", "size").agg(F.collect_set("item").alias("items"))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with the words of each text that lie in a benchmark's windows.
+def _windows_in(words: Column, before: Column, size: Column | int) -> Column:
+    """All windows of ``size`` in ``words``, as ``at`` and ``window``; ``before`` words come before these."""
+    return F.inline(
+        F.transform(
+            _places(F.size(words) - size + 1),
+            lambda k: F.struct((before + k).alias("at"), _joined_words(words, k, size).alias("window")),
+        )
+    )
 
-    Adds ``n_words``, ``n_hit``, ``items`` (ids of the items found, as ordered
-    strings) and ``contaminated``; columns of these names are replaced. Null and
-    empty texts have no words and are clean, and items without id or words have no
-    windows. An empty benchmark leaves all documents clean.
-    """
-    added = ("n_words", "n_hit", "items", "contaminated", "text_key")
-    docs = docs.drop(*added)
+
+def found_in_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The distinct texts with a benchmark's windows: ``text_key``, ``n_hit``, ``items`` and ``contaminated``."""
     windows = stored(benchmark_windows(benchmark), "benchmark-windows")
-    texts = docs.select("text").where("text IS NOT NULL").select(F.md5("text").alias("text_key"), words(F.col("text")).alias("words"))
+    texts = docs.where("text IS NOT NULL").select(F.md5("text").alias("text_key"), words(F.col("text")).alias("words"))
+    texts = texts.withColumn("total", F.size("words"))
 
-    # Where a text may have windows: around phrases that it shares with the benchmark.
+    # Around each phrase that a text shares with the benchmark it may have windows.
+    # A benchmark's phrases are few; Spark broadcasts them if their table is small.
     full = windows.where(F.col("size") == WINDOW).select(F.split("window", " ").alias("words"))
     marks = stored(_phrase_rows(full).select("phrase").distinct(), "benchmark-phrases")
-    near = _phrase_rows(texts, "text_key").join(marks, "phrase")
-    back = F.greatest(F.col("place") - (WINDOW - PHRASE), F.lit(1))
-    near = near.select("text_key", F.explode(F.sequence(back, F.col("place"))).alias("at"), F.lit(WINDOW).alias("size"))
+    near = _phrase_rows(texts, "text_key", "total").join(marks, "phrase")
+    asked = near.select("text_key", "total", _windows_in(F.col("around"), F.col("at") - 1, WINDOW))
 
     # Items shorter than a window are looked for whole, at each place; there are few lengths.
-    lengths = [row[0] for row in windows.where(F.col("size") < WINDOW).select("size").distinct().collect()]
-    if lengths:
-        sizes = F.array(*map(F.lit, sorted(lengths)))
-        short = windows.where(F.col("size") < WINDOW).select(F.xxhash64("window").alias("mark"), "size")
-        places = texts.select("text_key", "words", F.explode(sizes).alias("size"))
-        hashes = F.transform(
-            _places(F.size("words") - F.col("size") + 1), lambda at: F.xxhash64(_joined_words(F.col("words"), at, F.col("size")))
-        )
-        places = places.select("text_key", "size", F.posexplode(hashes).alias("at", "mark"))
-        near = near.unionAll(places.join(short, ["mark", "size"]).select("text_key", F.col("at") + 1, "size"))
-    near = near.groupBy("text_key").agg(F.collect_set(F.struct("at", "size")).alias("places"))
-
-    # Those windows, compared as words.
-    near = stored(near, "benchmark-places")
-    asked = docs.select("text").withColumn("text_key", F.md5("text")).join(near, "text_key")
-    asked = asked.dropDuplicates(["text_key"]).select("text_key", words(F.col("text")).alias("words"), "places")
-    asked = asked.select(
-        "text_key",
-        F.inline(
-            F.transform(
-                "places",
-                lambda p: F.struct(p["at"].alias("at"), _joined_words(F.col("words"), p["at"], p["size"]).alias("window")),
-            )
-        ),
-    )
-    found = asked.join(windows, "window").groupBy("text_key")
+    for (size,) in windows.where(F.col("size") < WINDOW).select("size").distinct().collect():
+        asked = asked.unionAll(texts.select("text_key", "total", _windows_in(F.col("words"), F.lit(0), size)))
+
+    found = asked.join(windows, "window").groupBy("text_key", "total")
     found = found.agg(
         F.array_sort(F.collect_set(F.struct("at", "size"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
@@ -136,13 +121,32 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         new = F.least(span["size"], end - so_far["end"])
         return F.struct(end.alias("end"), (so_far["hit"] + new).alias("hit"))
 
-    found = found.select("text_key", F.aggregate("spans", start, add, lambda x: x["hit"]).alias("n_hit"), "items")
-    found = stored(found, "benchmark-hits")
+    found = found.withColumn("n_hit", F.aggregate("spans", start, add, lambda x: x["hit"]))
+    contaminated = LEAST_SHARE * F.col("n_hit") >= F.col("total")
+    return stored(found.select("text_key", "n_hit", "items", contaminated.alias("contaminated")), "benchmark-hits")
 
-    # Texts without hits need no partner, so those with any are few on the joined side.
+
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with the words of each text that lie in a benchmark's windows.
+
+    Adds ``n_words``, ``n_hit``, ``items`` (ids of the items found, as ordered
+    strings) and ``contaminated``; columns of these names are replaced. Null and
+    empty texts have no words and are clean, and items without id or words have no
+    windows. An empty benchmark leaves all documents clean.
+    """
+    docs = docs.drop("n_words", "n_hit", "items", "contaminated", "text_key")
     keyed = docs.withColumns({"text_key": F.md5("text"), "n_words": F.size(words(F.col("text"))).cast("long")})
-    judged = keyed.join(found, "text_key", "left").withColumns(
-        {"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "items": F.coalesce("items", F.array().cast("array<string>"))}
+    judged = keyed.join(found_in_texts(docs, benchmark), "text_key", "left")
+    return judged.select(
+        *docs.columns,
+        "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
     )
-    judged = judged.withColumn("contaminated", (F.col("n_hit") > 0) & (LEAST_SHARE * F.col("n_hit") >= F.col("n_words")))
-    return judged.select(*docs.columns, "n_words", "n_hit", "items", "contaminated")
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated, null texts included."""
+    keys = stored(found_in_texts(docs, benchmark).where("contaminated").select(F.col("text_key").alias("_key")), "contaminated")
+    return docs.join(keys, F.md5(docs["text"]) == keys["_key"], "left_anti")
