@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.functions.rules import decimal_text, positive_finite
@@ -28,6 +28,15 @@ FLOAT_TYPES = ("FLOAT", "DOUBLE")
 OBJECT_START = r"\A[ \t\r\n]*\{"
 
 
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Let an object with a repeated key keep the last value, as JSON readers usually do.
+
+    Otherwise it can't be parsed, nor any other element of its file. Spark offers
+    this only as a session setting, which stays on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_type_name(variant_type: Column) -> Column:
     """Map a ``schema_of_variant`` result to a JSON type name."""
     return (
@@ -79,11 +88,15 @@ def has_key(name: str) -> Column:
     return F.coalesce(field(name).isNotNull(), F.lit(False))
 
 
-def digit_id_value(name: str) -> Column:
-    """The id of a JSON integer literal >= 0 or a JSON string of ASCII digits within 64 bits, else null."""
+def digit_id_value(name: str, text: Column) -> Column:
+    """The id of an unsigned JSON integer literal or a JSON string of ASCII digits within 64 bits, else null.
+
+    A parsed ``-0`` is 0, so for that value the sign is looked up in the element's ``text``.
+    """
     as_int = F.when(field_type(name).isin(*INTEGER_TYPES), F.try_variant_get(field(name), "$", "bigint"))
     as_text = F.when(field_text(name).rlike(r"\A[0-9]+\z"), field_text(name).try_cast("bigint"))
-    return F.coalesce(F.when(as_int >= 0, as_int), as_text)
+    signed = text.rlike(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*-0')
+    return F.coalesce(F.when((as_int > 0) | ((as_int == 0) & ~signed), as_int), as_text)
 
 
 def amount_value(name: str) -> Column:

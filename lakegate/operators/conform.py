@@ -1,21 +1,21 @@
 """Conforming the clean datasets: referential filter, rollups and the customer join.
 
 All joins are equi-joins on the customer key. None is forced to broadcast:
-customers can be large, so Spark picks the strategy and adaptive execution
-re-plans with runtime sizes and splits skewed partitions (a few busy accounts
-hold a large share of purchases). Rollups are aggregated before they are
-joined, and joined at customer grain before the purchase x feedback fan-out,
-so the fan-out only happens once, at the end.
+customers can be large, so Spark picks the strategy. A few busy accounts hold a
+large share of purchases, so purchases are joined by customer and part: each
+customer's purchases fall into ``PARTS`` parts, and the other side is repeated
+for each. Rollups are aggregated before they are joined, and joined at customer
+grain before the purchase x feedback fan-out, so the fan-out only happens once,
+at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Money is summed as exact decimals and reported as double, so the total does
-# not depend on summation order. Twelve fractional digits keep sub-cent amounts.
-MONEY = "decimal(38,12)"
+# Parts that each customer's purchases are spread over in joins.
+PARTS = 8
 
 WIDE_COLUMNS = [
     "CustomerID",
@@ -36,15 +36,44 @@ def distinct_keys(customers: DataFrame, key: str = "customer_key") -> DataFrame:
     return customers.select(key).distinct()
 
 
-def known_only(facts: DataFrame, keys: DataFrame, key: str = "customer_key") -> DataFrame:
-    """Rows whose customer is known: a semi join, so no row is repeated."""
-    return facts.join(keys, key, "left_semi")
+def exact_sum(amount: Column) -> Column:
+    """The sum of positive doubles taken as decimals, as double; it does not depend on the order of rows.
+
+    Twelve fractional digits are summed apart from any further ones, which leaves
+    room for ten billion rows. Only amounts from 1e16 or below 0.001 are summed as doubles.
+    """
+    usual = (amount >= 0.001) & (amount < 1e16)
+    decimal = F.when(usual, amount).cast("decimal(36,20)")
+    main = F.when(usual, amount).cast("decimal(28,12)")
+    parts = [F.sum(main), F.sum(decimal - main), F.sum(F.when(~usual, amount))]
+    total = sum((F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts[1:]), F.coalesce(parts[0].cast("double"), F.lit(0.0)))
+    return F.when(F.count(amount) > 0, total)
+
+
+def _part_of(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int").alias("_part")
+
+
+def _for_each_part(df: DataFrame) -> DataFrame:
+    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+
+
+def known_only(facts: DataFrame, keys: DataFrame, key: str = "customer_key", spread_by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose customer is known: a semi join, so no row is repeated.
+
+    ``spread_by`` names columns that tell a customer's rows apart; these rows are
+    then joined in several tasks.
+    """
+    if not spread_by:
+        return facts.join(keys, key, "left_semi")
+    parts = facts.select("*", _part_of(*spread_by))
+    return parts.join(_for_each_part(keys.select(key)), [key, "_part"], "left_semi").select(facts.columns)
 
 
 def purchase_rollup(purchases: DataFrame) -> DataFrame:
     """Per customer: total spend, number of purchases and last purchase date."""
     return purchases.groupBy(F.col("customer_key").alias("CustomerID")).agg(
-        F.sum(F.col("Amount").cast(MONEY)).cast("double").alias("TotalSpend"),
+        exact_sum(F.col("Amount")).alias("TotalSpend"),
         F.count(F.lit(1)).alias("PurchaseCount"),
         F.max("PurchaseDate").alias("LastPurchaseDate"),
     )
@@ -111,6 +140,8 @@ def fan_out(
     complete: DataFrame, purchases: DataFrame, labelled_feedback: DataFrame
 ) -> DataFrame:
     """Pair each complete customer's purchases with their labelled feedback rows."""
-    with_purchases = complete.join(_purchase_side(purchases), "CustomerID")
-    rows = with_purchases.join(_feedback_side(labelled_feedback, ("Sentiment",)), "CustomerID")
+    parts = _purchase_side(purchases).select("*", _part_of("Product", "PurchaseDate"))
+    with_purchases = parts.join(_for_each_part(complete), ["CustomerID", "_part"])
+    notes = _for_each_part(_feedback_side(labelled_feedback, ("Sentiment",)))
+    rows = with_purchases.join(notes, ["CustomerID", "_part"])
     return rows.select(*GOLDEN_COLUMNS)

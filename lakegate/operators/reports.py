@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.operators.conform import MONEY
+from lakegate.operators.conform import exact_sum
 
 
 def total_spend_by_city(customers: DataFrame) -> DataFrame:
     """``customers``: one row per golden customer with City and TotalSpend."""
     return customers.groupBy("City").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum(F.col("TotalSpend").cast(MONEY)).cast("double").alias("total_spend"),
+        exact_sum(F.col("TotalSpend")).alias("total_spend"),
     )
 
 

@@ -15,7 +15,6 @@ position, failing safe to ``Unknown``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -30,7 +29,10 @@ from lakegate.functions.text import lexicon_score, normalize_sentiment_label, sc
 # line per feedback text follow it.
 PROMPT_HEADER = "Classify sentiment (Positive / Negative / Neutral) for each line:"
 DEFAULT_BATCH_SIZE = 50
-TEXTS_PER_BUCKET = 100_000
+# Texts are numbered, and the model is called, in this many tasks. Raise both for
+# very many texts; each bucket may end with a batch that isn't full.
+DEFAULT_BUCKETS = 32
+DEFAULT_CALLERS = 32
 _BUCKET_STRIDE = 1 << 32
 
 LABEL_SCHEMA = T.StructType(
@@ -59,7 +61,7 @@ def flatten_lines(text_col: F.Column) -> F.Column:
 
 
 def build_prompt_batches(
-    texts: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, buckets: int | None = None
+    texts: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Pack distinct texts into batches of at most ``batch_size`` with one prompt each.
 
@@ -68,8 +70,6 @@ def build_prompt_batches(
     in prompt order), ``originals`` (the texts as given) and ``prompt``.
     """
     distinct = texts.select(F.col("Feedback").alias("original")).distinct()
-    if buckets is None:
-        buckets = max(1, math.ceil(distinct.count() / TEXTS_PER_BUCKET))
     keyed = distinct.select(
         "original",
         flatten_lines(F.col("original")).alias("text"),
@@ -138,14 +138,14 @@ def call_model_per_batch(batches: DataFrame, model: Callable[[str], str]) -> Dat
 
 
 def model_classifier(
-    model: Callable[[str], str], batch_size: int = DEFAULT_BATCH_SIZE
+    model: Callable[[str], str], batch_size: int = DEFAULT_BATCH_SIZE, callers: int = DEFAULT_CALLERS
 ) -> Callable[[DataFrame], DataFrame]:
-    """Classifier interface backed by a ``prompt -> reply`` function."""
+    """Classifier interface backed by a ``prompt -> reply`` function, called in ``callers`` tasks."""
 
     def classify(texts: DataFrame) -> DataFrame:
         batches = build_prompt_batches(texts, batch_size)
-        # Spread batches over tasks so model calls run in parallel.
-        batches = batches.repartition("batch_id")
+        # With a number given, adaptive execution doesn't merge these small partitions.
+        batches = batches.repartition(callers, "batch_id")
         replied = call_model_per_batch(batches, model)
         labels = align_batch_replies(replied)
         return labels.select(F.col("original").alias("Feedback"), "Sentiment")

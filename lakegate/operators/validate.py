@@ -89,11 +89,12 @@ def purchase_rules(df: DataFrame) -> DataFrame:
     Built in stages (parse, fields, values, verdicts) so each step refers to
     columns of the previous one rather than repeating field lookups.
     """
+    jv.keep_repeated_keys(df.sparkSession)
     parsed = evaluate_once(df, [F.try_parse_json(F.col("element")).alias("_json")])
     fields = jv.with_json_fields(parsed, "element", "_json", PURCHASE_FIELDS)
     values = fields.select(
         "*",
-        jv.digit_id_value("CustomerID").alias("_key"),
+        jv.digit_id_value("CustomerID", F.col("element")).alias("_key"),
         jv.amount_value("Amount").alias("_amount_value"),
         parse_ymd_date(jv.field_text("Date")).alias("_date"),
     )

@@ -47,6 +47,8 @@ class GoldenBuild:
     ``records`` gives the raw rows per dataset. By default they are the
     processed records of the raw tables (current version of each file with the
     dataset's suffix); the build job passes the validated zones instead.
+    Each classifier needs a ``label_store`` of its own; only the word list has a
+    default one.
     """
 
     def __init__(
@@ -61,6 +63,8 @@ class GoldenBuild:
         if records is None:
             records = {d: processed(df, d) for d, df in tables.items()}
         self.records = records
+        if label_store is None and classifier is not lexicon_classifier:
+            raise ValueError("a classifier other than the word list needs its own label_store")
         self.label_store_path = label_store or work_folder(spark, "label_store/lexicon", fresh=False)
         self.classifier = classifier
 
@@ -91,7 +95,9 @@ class GoldenBuild:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return conform.known_only(self.deduplicated(PURCHASES), self.customer_ids)
+        return conform.known_only(
+            self.deduplicated(PURCHASES), self.customer_ids, spread_by=("Product", "PurchaseDate")
+        )
 
     @cached_property
     def feedback(self) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES
 from lakegate.operators import quality
@@ -47,8 +50,8 @@ def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_file_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current supported files uploaded in a later month than their folder names."""
     b = build(spark, tables_dir)
-    files = quality.tag(b.validated_all).select("dataset", "source_file", "uploaded_at").distinct()
-    return quality.late_file_uploads(files)
+    files = [df.select(F.lit(d.name).alias("dataset"), "source_file", "uploaded_at").distinct() for d, df in b.records.items()]
+    return quality.late_file_uploads(reduce(DataFrame.unionByName, files))
 
 
 def purchase_backfills(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:

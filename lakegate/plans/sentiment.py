@@ -12,6 +12,7 @@ from lakegate.functions.text import lexicon_score, normalize_sentiment_label as
 from lakegate.operators import sentiment
 from lakegate.operators.validate import valid_side, validate_feedback
 from lakegate.plans.golden import build
+from lakegate.session import work_folder
 from lakegate.sources.tables import RecordTables, read_table
 
 
@@ -35,9 +36,13 @@ def build_prompt_batches(spark: SparkSession, tables_dir: str, batch_size: int =
 def classify_with_model(
     spark: SparkSession, tables_dir: str, model: Callable[[str], str], batch_size: int = sentiment.DEFAULT_BATCH_SIZE
 ) -> DataFrame:
-    """Label distinct known feedback texts with a caller-supplied ``prompt -> reply`` model."""
-    texts = build(spark, tables_dir).feedback.select("Feedback").distinct()
-    return sentiment.model_classifier(model, batch_size)(texts)
+    """Label distinct known feedback texts with a caller-supplied ``prompt -> reply`` model.
+
+    The labels are stored first, so that reading them again calls no model.
+    """
+    texts = build(spark, tables_dir).feedback
+    store = work_folder(spark, "label_store/model")
+    return sentiment.update_label_store(spark, texts, store, sentiment.model_classifier(model, batch_size))
 
 
 def normalize_sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:

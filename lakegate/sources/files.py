@@ -2,10 +2,8 @@
 
 Readers take declared all-string schemas (nothing is inferred) and return one
 row per record with its lineage: the object key it came from and its 1-based
-position in that file. Writers put each source file's records, in order, under
-one folder per source file (a Spark partition directory); a very large source
-is range-partitioned into several ordered part files instead of being written
-by one task, and readers restore the positions across parts.
+position in that file. Writers put each source file's records, in order, into one
+file in a folder of its own (a Spark partition directory).
 
 Raw files are read where they land: ``read_raw_*`` list a folder recursively,
 select files by case-sensitive suffix and derive the object key from the file
@@ -19,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.functions.jsonvalue import json_type_name
+from lakegate.functions.jsonvalue import json_type_name, keep_repeated_keys
 from lakegate.operators.ordering import position_in_file
 
 CUSTOMER_FIELDS = ("CustomerID", "Name", "City", "Email")
@@ -78,7 +76,7 @@ def read_raw_xml(spark: SparkSession, root: str, suffix: str = ".xml", fields=CU
     """One all-string row per ``Customer`` element, at any depth, of every ``*.xml`` under ``root``."""
     df = _raw_reader(spark, suffix).options(**_xml_options()).schema(_xml_schema(fields, False)).format("xml").load(root)
     df = df.select("*", _key_from_path(root).alias("source_file"))
-    df = position_in_file(df)
+    df = position_in_file(df, "source_file")
     return df.select("source_file", "record_pos", *_first_values(fields))
 
 
@@ -86,7 +84,7 @@ def read_xml(spark: SparkSession, path: str, fields=CUSTOMER_FIELDS, extra=()) -
     """Read a zone folder written by ``write_xml``."""
     schema = _xml_schema(list(fields) + list(extra), True)
     df = spark.read.options(**_xml_options()).schema(schema).format("xml").load(path)
-    df = position_in_file(df)
+    df = position_in_file(df, "source_file", "version")
     return df.select(
         "source_file", F.timestamp_micros("version").alias("uploaded_at"), "record_pos", *_first_values(list(fields) + list(extra))
     )
@@ -112,6 +110,7 @@ def read_raw_json_arrays(spark: SparkSession, root: str, suffix: str = ".json")
     non-object element does not turn the file into a single corrupt record.
     A file that is not a JSON array yields no rows (see ``unreadable_files``).
     """
+    keep_repeated_keys(spark)
     files = _raw_reader(spark, suffix).text(root, wholetext=True)
     files = files.select(_key_from_path(root).alias("source_file"), F.from_json("value", ELEMENT_ARRAY).alias("_a"))
     elements = files.select("source_file", F.posexplode("_a").alias("_pos", "_v"))
@@ -129,7 +128,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField("value", T.StringType()), T.StructField("source_file", T.StringType()), T.StructField("version", T.LongType())]
     )
     df = spark.read.schema(schema).format("text").load(path)
-    df = position_in_file(df.filter(F.col("value") != ""))
+    df = position_in_file(df.filter(F.col("value") != ""), "source_file", "version")
     return df.select(
         "source_file", F.timestamp_micros("version").alias("uploaded_at"), "record_pos", F.col("value").alias("element")
     )
@@ -191,7 +190,7 @@ def read_raw_csv(spark: SparkSession, root: str, suffix: str = ".csv", fields=FE
         .load(root)
     )
     df = df.select("*", _key_from_path(root).alias("source_file"))
-    df = position_in_file(df)
+    df = position_in_file(df, "source_file")
     return df.select("source_file", "record_pos", *fields)
 
 
@@ -204,7 +203,7 @@ def read_csv(spark: SparkSession, path: str, fields=FEEDBACK_FIELDS) -> DataFram
         .format("csv")
         .load(path)
     )
-    df = position_in_file(df)
+    df = position_in_file(df, "source_file", "version")
     return df.select("source_file", F.timestamp_micros("version").alias("uploaded_at"), "record_pos", *fields)
 
 
@@ -233,14 +232,10 @@ def with_version(df: DataFrame) -> DataFrame:
 
 
 def _ordered_by_file(df: DataFrame) -> DataFrame:
-    """Range-partition by (file, version, position) and sort, so each file's rows are written in order.
+    """Range-partition by file and version and sort, so that one task writes each file, in order.
 
-    No partition count is fixed: adaptive execution sizes the range partitions
-    from the data, so small files land whole in one task and a very large file
-    is split into ordered parts instead of being written by a single task.
+    A task that writes a very large file sorts it with spilling and streams it out.
     """
     if "version" not in df.columns:
         df = with_version(df)
-    return df.repartitionByRange("source_file", "version", "record_pos").sortWithinPartitions(
-        "source_file", "version", "record_pos"
-    )
+    return df.repartitionByRange("source_file", "version").sortWithinPartitions("source_file", "version", "record_pos")

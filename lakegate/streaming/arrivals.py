@@ -92,7 +92,8 @@ class ArrivalBatch:
 
     def __call__(self, notices: DataFrame, batch_id: int) -> None:
         layout = self.paths.zones
-        processed = zones.processed_versions(self.spark, layout)
+        # A batch that failed half way may be in the manifest already; it is done again in full.
+        processed = zones.processed_versions(self.spark, layout, besides=batch_id)
         # One row per file version: small, and read by three datasets' joins.
         versions = newest_unprocessed(notices, processed).cache()
         try:

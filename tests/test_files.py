@@ -107,3 +107,20 @@ def test_json_array_export_round_trip(spark):
         for r in df.select("source_file", "record_pos", F.to_json(F.parse_json("element")).alias("e")).collect()
     }
     assert got == want
+
+
+def test_one_file_for_each_source(spark):
+    df = purchases(spark, [str(i) for i in range(3000)])
+    df = df.unionByName(df.withColumn("source_file", F.lit("raw/purchases/q.json")).where("record_pos < 9"))
+    out = folder()
+    files.write_json_lines(df.repartition(7), out)
+    written = [name for _, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert len(written) == 2
+
+
+def test_repeated_key_loses_no_element(spark):
+    root = folder()
+    with open(os.path.join(root, "p.json"), "w") as file:
+        file.write('[{"a": 1}, {"a": 1, "a": 2}, 5]')
+    found = files.read_raw_json_arrays(spark, root).orderBy("record_pos").collect()
+    assert [row["element"] for row in found] == ['{"a":1}', '{"a":2}', "5"]

@@ -73,6 +73,9 @@ def test_customer_rule_order_and_blanks(spark):
         ('{"CustomerID": 2, "Amount": 9, "Product": "Lamp", "Date": "05/01/2024"}', "bad_date"),
         ('{"CustomerID": 2, "Amount": 9, "Product": "Lamp", "Date": "2024-001-05"}', "bad_date"),
         ('{"CustomerID": 2, "Amount": 9, "Product": "Lamp", "Date": 20240105}', "bad_date"),
+        ('{"CustomerID": -0, "Amount": 9, "Product": "Lamp", "Date": "2024-03-04"}', "bad_id"),
+        ('{"CustomerID": 0, "Amount": 9, "Product": "Lamp", "Date": "2024-03-04"}', None),
+        ('{"CustomerID": 2, "CustomerID": 3, "Amount": 9, "Product": "Lamp", "Date": "2024-03-04"}', None),
         ("5", "not_object"),
         ("null", "not_object"),
         ('"see attached"', "not_object"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMER_DETAILS_SCHEMA, FEEDBACK_SCHEMA, PURCHASES_SCHEMA
+from lakegate.operators.conform import known_only
 from lakegate.plans.golden import GoldenBuild
 from lakegate.sources.tables import RecordTables
 
@@ -78,3 +79,14 @@ def test_hot_customer(spark, skew_conf):
     assert got_spend == {c: float(v) for c, v in spend.items()}
     hot = golden.filter("CustomerID = 1").select("PurchaseCount", "FeedbackCount").distinct().collect()
     assert [(r[0], r[1]) for r in hot] == [(purchases_per[1], 3)]
+
+
+def test_hot_customer_is_joined_in_several_tasks(spark, skew_conf):
+    purchases = spark.range(2000).select(
+        F.lit(1).cast("long").alias("customer_key"), F.concat(F.lit("P"), "id").alias("Product"), F.lit(T0.date()).alias("PurchaseDate")
+    )
+    keys = spark.createDataFrame([(1,), (2,)], "customer_key long")
+    known = known_only(purchases, keys, spread_by=("Product", "PurchaseDate"))
+    per_task = known.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 2000
+    assert len(per_task) > 2

@@ -4,7 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
-from lakegate.datasets import LANDED_OBJECTS_SCHEMA
+import pytest
+
+from lakegate.datasets import CUSTOMERS, LANDED_OBJECTS_SCHEMA
+from lakegate.operators.validate import validate
 from lakegate.sources import zones
 from lakegate.sources.tables import RecordTables
 from lakegate.streaming import arrivals
@@ -58,3 +61,35 @@ def test_stream_equals_batch_and_survives_restart(spark):
     assert totals["dq_score"] == 75.0
     metrics = spark.read.parquet(paths.metrics).select("source_file").distinct().collect()
     assert {m[0] for m in metrics} == {"raw/customer_details/c.xml", "raw/purchases/p.json"}
+
+
+def test_batch_that_failed_after_the_manifest_is_done_again(spark, monkeypatch):
+    tables = RecordTables(
+        customers(spark, [("x", "A", "B")], at=T1), purchases(spark, [], at=T1), feedback(spark, [], at=T1)
+    )
+    folder = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    notices(spark, [(1, "raw/customer_details/c.xml", T1, 1)], folder, "a")
+    batch = spark.read.parquet(os.path.join(folder, "a"))
+    paths = arrivals.ArrivalPaths(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"))
+    handler = arrivals.ArrivalBatch(spark, tables, paths)
+
+    def fail(*args):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(arrivals.quality, "validation_failure_metrics", fail)
+        with pytest.raises(RuntimeError):
+            handler(batch, 0)
+    handler(batch, 0)
+    totals = arrivals.read_totals(spark, paths).first()
+    assert (totals["valid_records"], totals["invalid_records"]) == (0, 1)
+    assert spark.read.parquet(paths.metrics).count() == 1
+
+
+def test_positions_start_anew_for_each_version(spark):
+    layout = zones.ZoneLayout(tempfile.mkdtemp(prefix="run-zones-", dir="/tmp"))
+    for batch, (at, count) in enumerate([(T1, 3), (T2, 2)]):
+        rows = validate(customers(spark, [(str(i), "A", "B") for i in range(count)], at=at), CUSTOMERS)
+        zones.write_zones({CUSTOMERS: rows}, layout, mode="partitions", batch=batch)
+    found = zones.read_zone(spark, layout, zones.VALIDATED, CUSTOMERS)
+    assert sorted((r["record_pos"], r["CustomerID"]) for r in found.collect()) == [(1, "0"), (2, "1")]
