@@ -42,11 +42,13 @@ def exact_sum(amount: Column) -> Column:
     Twelve fractional digits are summed apart from any further ones, which leaves
     room for ten billion rows. Only amounts from 1e16 or below 0.001 are summed as doubles.
     """
-    usual = (amount >= 0.001) & (amount < 1e16)
-    decimal = F.when(usual, amount).cast("decimal(36,20)")
-    main = F.when(usual, amount).cast("decimal(28,12)")
-    parts = [F.sum(main), F.sum(decimal - main), F.sum(F.when(~usual, amount))]
-    total = sum((F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts[1:]), F.coalesce(parts[0].cast("double"), F.lit(0.0)))
+    usual = F.when((amount >= 0.001) & (amount < 1e16), amount)
+    main = usual.cast("decimal(28,12)")
+    most, rest = F.sum(main), F.sum(usual.cast("decimal(35,19)") - main)
+    # From 1e18 on a double has no room for the rest.
+    both = most.try_cast("decimal(37,19)") + rest.try_cast("decimal(37,19)")
+    usual_total = F.coalesce(both.cast("double"), most.cast("double"), F.lit(0.0))
+    total = usual_total + F.coalesce(F.sum(F.when(usual.isNull(), amount)), F.lit(0.0))
     return F.when(F.count(amount) > 0, total)
 
 
