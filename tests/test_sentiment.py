@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakegate.functions.text import lexicon_score, normalize_sentiment_label
 from lakegate.operators import sentiment
+from lakegate.plans.golden import GoldenBuild
 
 
 def texts(spark, values):
@@ -84,3 +86,8 @@ def test_label_store_keeps_existing_labels(spark):
     got = {r["Feedback"]: r["Sentiment"] for r in b.collect()}
     assert got == {"one": "Positive", "two": "Positive", "three": "Negative"}
     assert calls == [2, 1]
+
+
+def test_model_needs_its_own_label_store(spark):
+    with pytest.raises(ValueError):
+        GoldenBuild(spark, records={}, classifier=sentiment.model_classifier(lambda prompt: ""))
