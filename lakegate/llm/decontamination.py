@@ -26,11 +26,15 @@ LEAST_SHARE = 20
 _PLACE_BITS = 28
 
 
+def _as_written(text: Column) -> Column:
+    """Runs of digits, letters A to Z and a to z and all characters beyond ASCII."""
+    parts = F.split(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.array_remove(F.coalesce(parts, F.array().cast("array<string>")), "")
+
+
 def words(text: Column) -> Column:
-    """Runs of digits, letters a to z and all characters beyond ASCII, with A to Z in lower case."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    parts = F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return F.filter(F.coalesce(parts, F.array().cast("array<string>")), lambda word: word != "")
+    """The words of a text, with A to Z in lower case and all other characters unchanged."""
+    return _as_written(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def _places(count: Column) -> Column:
@@ -38,19 +42,22 @@ def _places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
+def _following(values: Column, at: Column, count: int, step: int = 1) -> list[Column]:
+    """``count`` elements from the place ``at`` on, each ``step`` after the one before."""
+    return [F.get(values, at + (k * step - 1)) for k in range(count)]
+
+
 def _phrases(words: Column) -> Column:
     """Hash and place of each phrase, as one number."""
     return F.transform(
         _places(F.size(words) - (PHRASE - 1)),
-        lambda at: F.shiftleft(F.xxhash64(F.slice(words, at, PHRASE)), _PLACE_BITS) + at,
+        lambda at: F.shiftleft(F.xxhash64(*_following(words, at, PHRASE)), _PLACE_BITS) + at,
     )
 
 
-def _lowest_in_windows(phrases: Column) -> Column:
-    """The phrase with the lowest hash in each window, the first of equal ones."""
-    span = WINDOW - PHRASE + 1
-    lowest = F.transform(_places(F.size(phrases) - (span - 1)), lambda at: F.array_min(F.slice(phrases, at, span)))
-    return F.array_distinct(lowest)
+def _lowest(values: Column, count: int, step: int) -> Column:
+    """For each place with ``count`` values from there on, ``step`` apart, the lowest of these."""
+    return F.transform(_places(F.size(values) - (count - 1) * step), lambda at: F.least(*_following(values, at, count, step)))
 
 
 def _phrase_rows(texts: DataFrame, *keys: str) -> DataFrame:
@@ -62,8 +69,11 @@ def _phrase_rows(texts: DataFrame, *keys: str) -> DataFrame:
         around = F.slice(F.col("words"), at, place + WINDOW - at)
         return F.struct(F.shiftright(kept, _PLACE_BITS).alias("phrase"), at.alias("at"), around.alias("around"))
 
+    # A window has nine phrases: three times three.
     hashed = texts.withColumn("phrases", _phrases(F.col("words")))
-    return hashed.select(*keys, F.inline(F.transform(_lowest_in_windows(F.col("phrases")), row)))
+    threes = hashed.select(*keys, "words", _lowest(F.col("phrases"), 3, 1).alias("threes"))
+    kept = threes.select(*keys, "words", F.array_distinct(_lowest(F.col("threes"), 3, 3)).alias("kept"))
+    return kept.select(*keys, F.inline(F.transform("kept", row)))
 
 
 def _joined_words(words: Column, at: Column, size: Column | int) -> Column:
@@ -135,7 +145,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows. An empty benchmark leaves all documents clean.
     """
     docs = docs.drop("n_words", "n_hit", "items", "contaminated", "text_key")
-    keyed = docs.withColumns({"text_key": F.md5("text"), "n_words": F.size(words(F.col("text"))).cast("long")})
+    keyed = docs.withColumns({"text_key": F.md5("text"), "n_words": F.size(_as_written(F.col("text"))).cast("long")})
     judged = keyed.join(found_in_texts(docs, benchmark), "text_key", "left")
     return judged.select(
         *docs.columns,
