@@ -72,6 +72,13 @@ def known_only(facts: DataFrame, keys: DataFrame, key: str = "customer_key", spr
     return parts.join(_for_each_part(keys.select(key)), [key, "_part"], "left_semi").select(facts.columns)
 
 
+def with_city(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Known customers' purchases with the customer's city; a busy customer's are joined in several tasks."""
+    parts = purchases.select("*", _part_of("Product", "PurchaseDate"))
+    cities = _for_each_part(customers.select("customer_key", "City"))
+    return parts.join(cities, ["customer_key", "_part"]).drop("_part")
+
+
 def purchase_rollup(purchases: DataFrame) -> DataFrame:
     """Per customer: total spend, number of purchases and last purchase date."""
     return purchases.groupBy(F.col("customer_key").alias("CustomerID")).agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.operators.conform import exact_sum
+from lakegate.operators.conform import exact_sum, with_city
 
 
 def total_spend_by_city(customers: DataFrame) -> DataFrame:
@@ -24,6 +24,16 @@ def total_spend_by_city(customers: DataFrame) -> DataFrame:
     )
 
 
+def monthly_spend_by_city(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Spend, purchases and distinct buyers per city and month; ``month`` is its first day."""
+    month = F.trunc("PurchaseDate", "month").alias("month")
+    return with_city(purchases, customers).groupBy("City", month).agg(
+        exact_sum(F.col("Amount")).alias("spend"),
+        F.count("*").alias("purchases"),
+        F.count_distinct("customer_key").alias("buyers"),
+    )
+
+
 def avg_rating_by_city(feedback_rows: DataFrame) -> DataFrame:
     """``feedback_rows``: one row per golden (CustomerID, Feedback) with City and Rating."""
     return feedback_rows.groupBy("City").agg(

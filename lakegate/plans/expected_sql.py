@@ -13,19 +13,21 @@ because DuckDB's ``\\s`` only covers ASCII.
 
 from __future__ import annotations
 
+import re
+
 WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
 NON_WS = r"[^\t\n\x{0B}\f\r\x{85}\p{Z}]"
 
 CUSTOMERS_CHECKED = rf"""
 cust_base AS (
-  SELECT source_file, uploaded_at, record_pos, CustomerID, Name, City,
+  SELECT source_file, uploaded_at, record_pos, CustomerID, Name, City, Email,
          regexp_replace(CustomerID, '^{WS}+|{WS}+$', '', 'g') AS id_s
   FROM customer_details),
 cust_key AS (
   SELECT *, CASE WHEN regexp_full_match(id_s, '[0-9]+') THEN TRY_CAST(id_s AS BIGINT) END AS k
   FROM cust_base),
 cust_checked AS (
-  SELECT source_file, uploaded_at, record_pos, CustomerID, Name, City, k AS customer_key,
+  SELECT source_file, uploaded_at, record_pos, CustomerID, Name, City, Email, k AS customer_key,
     CASE WHEN CustomerID IS NULL OR Name IS NULL OR City IS NULL THEN 'missing_field'
          WHEN k IS NULL THEN 'bad_id'
          WHEN NOT regexp_matches(Name, '{NON_WS}') THEN 'blank_name'
@@ -255,6 +257,41 @@ REPORT_AVG_RATING = ALL + """ SELECT City, count(*) AS ratings, CAST(avg(Rating)
 REPORT_SENTIMENT_DISTRIBUTION = ALL + """ SELECT Sentiment, count(*) AS n,
   CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
   FROM (SELECT DISTINCT CustomerID, Feedback, Sentiment FROM golden) GROUP BY Sentiment"""
+CITY_MONTHLY_SPEND = ALL + """ SELECT c.City, CAST(date_trunc('month', p.PurchaseDate) AS DATE) AS month,
+  CAST(sum(CAST(p.Amount AS DECIMAL(38, 12))) AS DOUBLE) AS spend, count(*) AS purchases,
+  count(DISTINCT p.customer_key) AS buyers
+  FROM k_pur p JOIN d_cust c ON c.customer_key = p.customer_key GROUP BY 1, 2"""
+CUSTOMER_RFM_SCORES = ALL + """ SELECT CustomerID,
+  CAST(max(LastPurchaseDate) OVER () - LastPurchaseDate AS INT) AS recency_days,
+  CAST(1 + 5 * (rank() OVER (ORDER BY LastPurchaseDate) - 1) // count(*) OVER () AS INT) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY PurchaseCount) - 1) // count(*) OVER () AS INT) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY TotalSpend) - 1) // count(*) OVER () AS INT) AS monetary_score
+  FROM p_roll"""
+CUSTOMER_HISTORY = ALL + """,
+states AS (
+  SELECT customer_key, uploaded_at, Name, City, Email FROM cur_cust WHERE reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_key, uploaded_at ORDER BY source_file DESC, record_pos DESC) = 1),
+changes AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY customer_key ORDER BY uploaded_at)
+  QUALIFY lag(uploaded_at) OVER w IS NULL OR Name IS DISTINCT FROM lag(Name) OVER w
+    OR City IS DISTINCT FROM lag(City) OVER w OR Email IS DISTINCT FROM lag(Email) OVER w)
+SELECT customer_key, CAST(row_number() OVER w AS INT) AS version, Name, City, Email,
+  uploaded_at AS valid_from, lead(uploaded_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY customer_key ORDER BY uploaded_at)"""
+# The profiles of all records stored before 2025.
+EARLIER_PROFILES = re.sub(
+    r"FROM (customer_details|purchases|feedback)\b",
+    r"FROM (SELECT * FROM \1 WHERE uploaded_at < TIMESTAMP '2025-01-01')",
+    REPORT_CUSTOMER_PROFILES,
+)
+CUSTOMER_CHANGE_FEED = f"""
+SELECT coalesce(a.CustomerID, b.CustomerID) AS CustomerID,
+  CASE WHEN b.CustomerID IS NULL THEN 'added' WHEN a.CustomerID IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  a.Name, a.City, a.TotalSpend, a.PurchaseCount, a.LastPurchaseDate, a.AvgRating, a.FeedbackCount
+FROM ({EARLIER_PROFILES}) b FULL JOIN ({REPORT_CUSTOMER_PROFILES}) a ON a.CustomerID = b.CustomerID
+WHERE a IS DISTINCT FROM b"""
+
 SENTIMENT_LABEL_STORE = ALL + " SELECT * FROM labels"
 
 LEXICON_SENTIMENT = "WITH " + FEEDBACK_CHECKED + r""",
@@ -519,6 +556,10 @@ QUERIES = {
     "clean_record_count": CLEAN_RECORD_COUNT,
     "report_customer_profiles": REPORT_CUSTOMER_PROFILES,
     "report_total_spend": REPORT_TOTAL_SPEND,
+    "city_monthly_spend": CITY_MONTHLY_SPEND,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "customer_history": CUSTOMER_HISTORY,
+    "customer_change_feed": CUSTOMER_CHANGE_FEED,
     "report_avg_rating": REPORT_AVG_RATING,
     "report_sentiment_distribution": REPORT_SENTIMENT_DISTRIBUTION,
     "sentiment_label_store": SENTIMENT_LABEL_STORE,
