@@ -174,24 +174,32 @@ def _csv_schema(fields, with_partitions: bool) -> T.StructType:
     return T.StructType(cols)
 
 
-def read_raw_csv(spark: SparkSession, root: str, suffix: str = ".csv", fields=FEEDBACK_FIELDS) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, root: str, suffix: str = ".csv", fields=FEEDBACK_FIELDS, columns: int = 32
+) -> DataFrame:
     """One all-string row per CSV record of every ``*.csv`` under ``root``, bound by header name.
 
-    With ``enforceSchema`` off, each file's header is checked against the
-    declared field names, so a file whose columns are reordered is rejected
-    instead of being silently bound by position.
+    Each file's own header tells where its fields are, so files may order their
+    columns differently and have others too. A field that a header lacks is null.
+    ``columns`` is how many columns the widest file may have.
     """
+    names = [f"_c{k}" for k in range(columns)]
     df = (
         _raw_reader(spark, suffix)
         .options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .schema(_csv_schema(fields, False))
+        .option("header", "false")
+        .schema(_csv_schema(names, False))
         .format("csv")
         .load(root)
     )
-    df = df.select("*", _key_from_path(root).alias("source_file"))
-    df = position_in_file(df, "source_file")
-    return df.select("source_file", "record_pos", *fields)
+    df = df.select(F.array(*names).alias("_values"), _key_from_path(root).alias("source_file"))
+    lines = position_in_file(df, "source_file")
+    headers = lines.where("record_pos = 1").select("source_file", F.col("_values").alias("_header"))
+    records = lines.where("record_pos > 1").join(headers, "source_file")
+    header = F.transform("_header", lambda name: F.coalesce(name, F.lit("")))
+    place = [F.nullif(F.array_position(header, F.lit(f)), F.lit(0)).cast("int") - 1 for f in fields]
+    bound = [F.get("_values", at).alias(f) for at, f in zip(place, fields, strict=True)]
+    return records.select("source_file", (F.col("record_pos") - 1).alias("record_pos"), *bound)
 
 
 def read_csv(spark: SparkSession, path: str, fields=FEEDBACK_FIELDS) -> DataFrame:

@@ -124,3 +124,18 @@ def test_repeated_key_loses_no_element(spark):
         file.write('[{"a": 1}, {"a": 1, "a": 2}, 5]')
     found = files.read_raw_json_arrays(spark, root).orderBy("record_pos").collect()
     assert [row["element"] for row in found] == ['{"a":1}', '{"a":2}', "5"]
+
+
+def test_csv_fields_are_found_by_each_files_header(spark, tmp_path):
+    folder = tmp_path / "raw" / "feedback"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("CustomerID,Rating,Feedback,Channel\n1,5,\"good, really\",web\n2,4\n")
+    (folder / "b.csv").write_text("Feedback,Region,CustomerID,Rating\n\"two\nlines\",north,3,2\n")
+    (folder / "c.csv").write_text("CustomerID,Rating,Feedback,Channel\n")
+    rows = files.read_raw_csv(spark, str(tmp_path / "raw")).collect()
+    found = sorted((r.source_file.rsplit("/", 1)[1], r.record_pos, r.CustomerID, r.Rating, r.Feedback, r.Channel) for r in rows)
+    assert found == [
+        ("a.csv", 1, "1", "5", "good, really", "web"),
+        ("a.csv", 2, "2", "4", None, None),
+        ("b.csv", 1, "3", "2", "two\nlines", None),
+    ]
