@@ -113,16 +113,24 @@ def _feedback_side(feedback: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
 
 
 def join_customer_details(customers: DataFrame, purchases: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Every purchase of a customer paired with every feedback row; customers lacking either keep nulls."""
+    """Every purchase of a customer paired with every feedback row; customers lacking either keep nulls.
+
+    ``purchases`` and ``feedback`` are those of known customers. Customers without
+    purchases are joined apart, so that a busy customer's purchases can be spread.
+    """
     c = customers.select(F.col("customer_key").alias("CustomerID"), "Name", "City")
-    wide = c.join(_purchase_side(purchases), "CustomerID", "left").join(_feedback_side(feedback), "CustomerID", "left")
-    return wide.select(*WIDE_COLUMNS)
+    bought, notes = _purchase_side(purchases), _feedback_side(feedback)
+    parts = bought.select("*", _part_of("Product", "PurchaseDate")).join(_for_each_part(c), ["CustomerID", "_part"])
+    buyers = parts.join(_for_each_part(notes), ["CustomerID", "_part"], "left").drop("_part")
+    others = c.join(bought.select("CustomerID").distinct(), "CustomerID", "left_anti").join(notes, "CustomerID", "left")
+    return buyers.unionByName(others, allowMissingColumns=True).select(*WIDE_COLUMNS)
 
 
 def attach_rollups(wide: DataFrame, purchase_roll: DataFrame, feedback_roll: DataFrame) -> DataFrame:
-    """Repeat each customer's rollups on all their rows (many-to-one left joins)."""
-    out = wide.join(purchase_roll, "CustomerID", "left").join(feedback_roll, "CustomerID", "left")
-    return out.select(*WIDE_COLUMNS, *ROLLUP_COLUMNS)
+    """Repeat each customer's rollups on all their rows; a busy customer's rows are joined in several tasks."""
+    rolls = _for_each_part(purchase_roll.join(feedback_roll, "CustomerID", "full"))
+    parts = wide.select("*", _part_of("Product", "PurchaseDate", "Feedback"))
+    return parts.join(rolls, ["CustomerID", "_part"], "left").select(*WIDE_COLUMNS, *ROLLUP_COLUMNS)
 
 
 def drop_incomplete_rows(wide: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -131,8 +139,10 @@ def drop_incomplete_rows(wide: DataFrame, subset: list[str] | None = None) -> Da
 
 
 def attach_sentiment(wide: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join each row with the stored label of exactly its own feedback text."""
-    return wide.join(labels.select("Feedback", "Sentiment"), "Feedback", "left").select(*wide.columns, "Sentiment")
+    """Join each row with the stored label of exactly its own feedback text; rows with a frequent text are spread."""
+    parts = wide.select("*", _part_of("CustomerID", "Product", "PurchaseDate"))
+    known = _for_each_part(labels.select("Feedback", "Sentiment"))
+    return parts.join(known, ["Feedback", "_part"], "left").select(*wide.columns, "Sentiment")
 
 
 def complete_customers(customers: DataFrame, purchase_roll: DataFrame, feedback_roll: DataFrame) -> DataFrame:
