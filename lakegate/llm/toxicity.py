@@ -1,8 +1,9 @@
 """A toxicity score for whole texts: a linear classifier on character n-grams, trained on labelled texts.
 
-An n-gram counts once for each text that has it. Its naive Bayes log-count ratio
-tells how much more often toxic texts have it than others; a logistic regression
-on the n-grams so scaled gives their weights. The score uses a text alone.
+An n-gram's naive Bayes log-count ratio tells how many more toxic texts have it
+than others. In each text it is scaled by how densely the text uses the n-gram,
+since some texts are toxic by one word and others by many milder ones; a logistic
+regression on these values gives the weights. The score uses a text alone.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ LEAST_RATIO = 1.0
 MOST_FEATURES = 5_000
 LEAST_SURENESS = 3.0  #: standard errors that a ratio must differ from zero
 SMOOTHING = 1.0
+#: Shorter texts count as so long, so that a single n-gram doesn't make them dense.
+LEAST_LENGTH = 200
 PENALTY = 3e-4
 STEPS = 400
 FOLDS = 5
@@ -46,19 +49,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def text_ngrams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text that are ``wanted``: numbers of texts and hashes, both ordered."""
+def text_ngrams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text that are ``wanted``: numbers of texts and hashes, both ordered, and densities.
+
+    A density is the logarithm of an n-gram's occurrences in 1,000 characters, plus one.
+    """
     lowered = [text.lower() for text in texts.to_pylist()]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    row = np.repeat(np.arange(len(lowered)), [len(text) for text in lowered])
+    lengths = np.array([len(text) for text in lowered], np.int64)
+    row = np.repeat(np.arange(len(lowered)), lengths)
     found = []
     for size in SIZES:
         grams = (window_hashes(codes, size) >> np.uint64(64 - BITS)).astype(np.int64)
         at = np.flatnonzero(wanted[grams])
         at = at[row[at] == row[at + size - 1]]
         found.append((row[at] << BITS) | grams[at])
-    both = np.unique(np.concatenate(found))
-    return both >> BITS, both & ((1 << BITS) - 1)
+    both, times = np.unique(np.concatenate(found), return_counts=True)
+    rows = both >> BITS
+    return rows, both & ((1 << BITS) - 1), np.log1p(1000 * times / np.maximum(lengths[rows], LEAST_LENGTH))
 
 
 def _class_counts(sample: DataFrame) -> np.ndarray:
@@ -67,7 +75,7 @@ def _class_counts(sample: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, wanted = np.zeros((2, 1 << BITS), np.int64), np.ones(1 << BITS, bool)
         for batch, texts in text_blocks(batches):
-            rows, grams = text_ngrams(texts, wanted)
+            rows, grams, _ = text_ngrams(texts, wanted)
             toxic = batch.column("toxic").to_numpy()[rows]
             for label in (0, 1):
                 counts[label] += np.bincount(grams[toxic == label], minlength=1 << BITS)
@@ -118,17 +126,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
-            rows, grams = text_ngrams(texts, wanted)
+            rows, grams, densities = text_ngrams(texts, wanted)
             offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(grams, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], ["toxic", "grams"])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (grams.astype(np.int32), densities)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *lists], ["toxic", "grams", "densities"])
 
-    table = sample.mapInArrow(features, "toxic int, grams array<int>").toArrow().combine_chunks()
+    table = sample.mapInArrow(features, "toxic int, grams array<int>, densities array<double>").toArrow().combine_chunks()
     lists = table.column("grams").to_pylist() if table.num_rows else []
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists]).astype(np.int64)
     grams = np.concatenate([np.array(x, np.int64) for x in lists]) if lists else np.zeros(0, np.int64)
+    densities = np.array([x for row in table.column("densities").to_pylist() for x in row], float)
     used, columns = np.unique(grams, return_inverse=True)
-    found, bias = _regression(rows, columns, ratio[grams], table.column("toxic").to_numpy().astype(float))
+    found, bias = _regression(rows, columns, ratio[grams] * densities, table.column("toxic").to_numpy().astype(float))
     weights = np.zeros(1 << BITS)
     weights[used] = found * ratio[used]
     return ToxicityModel(weights, bias)
@@ -143,8 +152,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
-            rows, grams = text_ngrams(texts, wanted)
-            sums = np.bincount(rows, model.weights[grams], len(texts)) + model.bias
+            rows, grams, densities = text_ngrams(texts, wanted)
+            sums = np.bincount(rows, model.weights[grams] * densities, len(texts)) + model.bias
             scores = 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 

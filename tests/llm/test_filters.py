@@ -52,6 +52,20 @@ def test_toxicity_finds_held_out_texts(spark):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_toxicity_tells_frequent_words_from_rare_ones(spark):
+    rng = random.Random(4)
+    docs = []
+    for i in range(600):
+        words = made_up_text(rng, 300).split()
+        insults = 11 if i % 2 == 0 else int(i % 8 == 1)  # a quarter of the clean texts quote the insult once
+        for n, k in enumerate(rng.sample(range(300), 12)):
+            words[k] = "-----mugwump-----" if n < insults else "-----teapot-----"  # made up for the test
+        docs.append((i, " ".join(words), int(i % 2 == 0)))
+    table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    rows = toxicity.score(table, toxicity.fit(table.drop("toxic"), table.drop("text"))).where("held_out").collect()
+    assert rows and sum(row.predicted == (row.doc_id % 2 == 0) for row in rows) >= 0.95 * len(rows)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
