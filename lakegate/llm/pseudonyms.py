@@ -39,6 +39,31 @@ _CANDIDATE = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _HINT = re.compile(r"[0-9@]")
+#: Formats whose candidates can take in words or numbers around them.
+_GREEDY = {"account"}
+
+#: Countries by the length of their account numbers (IBAN), without spaces.
+_ACCOUNT_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT_LENGTH = {country: length for length, countries in _ACCOUNT_COUNTRIES.items() for country in countries.split()}
 
 
 class Permutation:
@@ -110,6 +135,15 @@ def _token(text: str, permute: Permutation) -> str | None:
     return _characters(text, permute, "token", hexadecimal=True) if mixed and one_case else None
 
 
+def _account_alone(text: str) -> str:
+    """An account number without words after it: as long as its country prescribes, where a word ends there."""
+    words = text.split(" ")
+    for k in range(1, len(words)):
+        if len("".join(words[:k])) == _ACCOUNT_LENGTH.get(text[:2]):
+            return " ".join(words[:k])
+    return text
+
+
 def _account(text: str, permute: Permutation) -> str | None:
     plain = text.replace(" ", "")
 
@@ -210,15 +244,21 @@ def pseudonymized(text: str, permute: Permutation) -> tuple[str, int]:
     """The text with a pseudonym for each personal value, and the number of these."""
     if not _HINT.search(text):
         return text, 0
-    replaced = 0
-
-    def new(found: re.Match) -> str:
-        nonlocal replaced
-        value = _FORMATS[found.lastgroup](found[0], permute)
-        replaced += value is not None
-        return found[0] if value is None else value
-
-    return _CANDIDATE.sub(new, text), replaced
+    parts, replaced, done, at = [], 0, 0, 0
+    while found := _CANDIDATE.search(text, at):
+        kind, old = found.lastgroup, found[0]
+        if kind == "account":
+            old = _account_alone(old)
+        new = _FORMATS[kind](old, permute)
+        if new is not None:
+            parts += text[done : found.start()], new
+            replaced += 1
+            done = at = found.start() + len(old)
+        elif kind in _GREEDY:  # what follows its first word may be a value by itself
+            at = found.start() + len(re.match("[0-9A-Z]+", old)[0])
+        else:
+            at = found.end()
+    return "".join(parts) + text[done:], replaced
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:

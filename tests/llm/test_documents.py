@@ -134,6 +134,26 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(value):
     assert pseudonyms.pseudonymized(text, back)[0] == f"so {value}, then {value}."
 
 
+# All account and card numbers are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBBXXX", ["ES91 2100 0418 4502 0005 1332"]),
+        ("AT611904300234573201 SWIFT", ["AT611904300234573201"]),
+        ("BE68 5390 0754 7034 4111 1111 1111 1111", ["BE68 5390 0754 7034", "4111 1111 1111 1111"]),
+        ("REF AB12 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+    ],
+)
+def test_pseudonyms_for_values_beside_other_words(text, values):
+    new, count = pseudonyms.pseudonymized(text, pseudonyms.Permutation(b"key"))
+    assert count == len(values) and len(new) == len(text) and not any(value in new for value in values)
+    rest = text
+    for value in values:
+        at = text.index(value)
+        rest = rest.replace(value, new[at : at + len(value)])
+    assert new == rest
+
+
 def test_permutation_has_no_two_equal_results():
     permute = pseudonyms.Permutation(b"key")
     assert sorted(permute(k, 777, "test") for k in range(777)) == list(range(777))
