@@ -29,7 +29,8 @@ _CANDIDATE = re.compile(
     (?P<email> (?<![\w.+-]) [\w.+-]+ @ [A-Za-z0-9-]+ (?:\.[A-Za-z0-9-]+)* \. [A-Za-z]{2,} )
   | (?P<token> (?<= [\s"'=:] ) [0-9a-fA-F]{32,128} (?![0-9A-Za-z]) )
   | (?P<account> (?<![0-9A-Za-z]) [A-Z]{2} \d\d (?: [ ]? [A-Z0-9]{4} ){2,7} (?: [ ]? [A-Z0-9]{1,3} )? (?![0-9A-Za-z]) )
-  | (?P<card> (?<![\d.]) (?: \d{13,19} | \d{4} (?: [ ] \d{4} ){3} | \d{4} (?: - \d{4} ){3} ) (?!\d) )
+  | (?P<card> (?<![\d.]) (?: \d{13,19} | \d{4} (?: [ ] \d{4} ){3} | \d{4} (?: - \d{4} ){3}
+      | \d{4} [ ] \d{6} [ ] \d{4,5} | \d{4} - \d{6} - \d{4,5} ) (?!\d) )
   | (?P<day> (?<![\d./-]) (?: \d{4}-\d\d-\d\d | \d{4}/\d\d/\d\d | \d\d\.\d\d\.\d{4} | \d\d/\d\d/\d{4} ) (?![\d/-]) (?!\.\d) )
   | (?P<security> (?<![\d-]) \d{3}-\d\d-\d{4} (?![\d-]) )
   | (?P<address> (?<![\d.]) \d{1,3} (?: \. \d{1,3} ){3} (?!\d) (?!\.\d) )
@@ -40,7 +41,7 @@ _CANDIDATE = re.compile(
 )
 _HINT = re.compile(r"[0-9@]")
 #: Formats whose candidates can take in words or numbers around them.
-_GREEDY = {"account"}
+_GREEDY = {"account", "card"}
 
 #: Countries by the length of their account numbers (IBAN), without spaces.
 _ACCOUNT_COUNTRIES = {

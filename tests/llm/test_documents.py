@@ -117,6 +117,10 @@ PERSONAL = [
     "a.b7@mail.example.com",
     "+1 (017) 555-7713",
     "4111 1111 1111 1111",
+    "3782 822463 10005",
+    "3782-822463-10005",
+    "3056 930902 5904",
+    "3056-930902-5904",
     "GB82 WEST 1234 5698 7654 32",
     "2024-02-29",
     "31/12/2024",
@@ -142,6 +146,7 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(value):
         ("AT611904300234573201 SWIFT", ["AT611904300234573201"]),
         ("BE68 5390 0754 7034 4111 1111 1111 1111", ["BE68 5390 0754 7034", "4111 1111 1111 1111"]),
         ("REF AB12 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+        ("2024 123456 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
     ],
 )
 def test_pseudonyms_for_values_beside_other_words(text, values):
