@@ -12,6 +12,7 @@ which gets a bounded number of pieces, puts each where it fits best.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -38,6 +39,8 @@ SMALLEST_CUT = 16
 PIECES_PER_WORKER = 250_000
 #: So many words a worker remembers at most; then it begins anew.
 MOST_REMEMBERED = 700_000
+#: In UTF-8, all characters from U+0300 on, the first that can join with the one before it, have such a byte.
+MAY_JOIN = rb"[\xcc-\xff]"
 
 _PIECE = ["start", "length", "ids_crc32", "doc_tokens"]
 _PLACE = ["sequence_id", "offset"]
@@ -47,18 +50,24 @@ class WordIds(dict):
     """Token ids of each word, as little-endian unsigned 32-bit numbers.
 
     The vocabulary has no capitals and parts letters and digits from the marks
-    after them, so "Word," is found as "word" and ",".
+    after them, so "Word," is found as "word" and ",". Words with characters that
+    may join with the letter before them, as accents do, are encoded as written,
+    and so are those that would hold an added token's string in small letters.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.as_written = re.compile(b"|".join([MAY_JOIN, *map(re.escape, added)])).search
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MOST_REMEMBERED:
             self.clear()
         small = word.lower()
+        if small != word and self.as_written(small):
+            small = word
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             found = self[small[:-1]] + self[word[-1:]]
         elif small != word:

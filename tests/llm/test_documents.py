@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,6 +58,13 @@ def test_packing_places_each_token_once(spark):
         assert end <= packing.CAPACITY
 
 
+@pytest.mark.parametrize("text", ["<|ENDOFTEXT|>", "A<|EndOfText|>, B<|endoftext|>.", "J\u030c J\u030cX, \u01f0", "ΑΣ. WORD, Word."])
+def test_packed_ids_equal_the_library(text):
+    table = packing.WordIds(Path(tokenizer("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    ids = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.text_ids(table, text.encode()), "<u4").tolist() == [*ids, packing.END_OF_TEXT]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice("ab") for _ in range(rng.choice([0, 19, 20, 60, 200])))) for i in range(60)]
