@@ -37,7 +37,8 @@ TAIL = 1e-12
 
 #: The statistics, and the least standard deviation assumed of each: without it a
 #: group whose texts nearly all have no symbols would reject its first text with one.
-LEAST_SPREAD = {"word_length": 0.06, "symbols": 0.03, "repeated_lines": 0.1, "repeated_words": 0.1, "capitals": 0.03}
+#: Those of the two shares are small enough for much repetition alone to pass the limit.
+LEAST_SPREAD = {"word_length": 0.06, "symbols": 0.03, "repeated_lines": 0.055, "repeated_words": 0.055, "capitals": 0.03}
 NAMES = list(LEAST_SPREAD)
 PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
 

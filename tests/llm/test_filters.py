@@ -28,6 +28,18 @@ def test_quality_rejects_texts_unlike_their_group(spark):
     assert found[103].n_repeat_words == 120 and found[101].n_words == 0
 
 
+def test_quality_rejects_texts_for_repetition_alone(spark):
+    rng = random.Random(5)
+    rows = [(i, made_up_text(rng).replace(" ", "\n"), "en", "a", "x") for i in range(60)]
+    rows = [(i, "\n".join(f"{word}{k}" for k, word in enumerate(text.split())), *rest) for i, text, *rest in rows]
+    words = [f"{word}{k}" for k, word in enumerate(made_up_text(rng).split())]
+    lines = "\n".join(word if k % 2 else "derti10" for k, word in enumerate(words))
+    rows += [(100, lines, "en", "a", "x"), (101, "\n".join(words) + " onder11 tian22" * 34, "en", "a", "x")]
+    found = {row.doc_id: row for row in quality.quality_verdicts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(found[i].kept for i in range(60))
+    assert not any(found[i].kept or found[i].base_failed for i in (100, 101)), (found[100], found[101])
+
+
 def test_quality_of_an_empty_table(spark):
     assert quality.quality_verdicts(spark.createDataFrame([], DOCS)).count() == 0
 
