@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 import secrets
+from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import decontamination, packing, pseudonyms, quality, repeated_passages, simhash, token_counts, toxicity
-from lakegate.llm.tables import read_table
+from lakegate.llm import decontamination, merkle, packing, pseudonyms, quality, repeated_passages, simhash, token_counts, toxicity, vector_codes
+from lakegate.llm.tables import read_table, stored
 
 #: The session setting with the secret key for pseudonyms, in hexadecimal digits.
 KEY_SETTING = "spark.lakegate.pseudonymKey"
@@ -69,3 +71,35 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs for all documents, and whether they hold after a fifth of the texts lost their capitals."""
+    text = F.col("text")
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0) & text.isNotNull()
+    proofs = merkle.manifest(
+        read_table(spark, folder, "documents"), changed, F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("path", ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors, with each one's error and that of all vectors of its label."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    labels = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "vector-codes")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
