@@ -14,7 +14,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import decontamination, merkle, packing, pseudonyms, quality, repeated_passages, simhash, token_counts, toxicity, vector_codes
+from lakegate.llm import (
+    decontamination,
+    language,
+    merkle,
+    packing,
+    pseudonyms,
+    quality,
+    repeated_passages,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_codes,
+)
 from lakegate.llm.tables import read_table, stored
 
 #: The session setting with the secret key for pseudonyms, in hexadecimal digits.
@@ -103,3 +115,8 @@ def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.lit(sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_table(spark, folder, "documents")
+    return language.identify(docs, language.fit(docs))
