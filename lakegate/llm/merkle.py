@@ -162,7 +162,7 @@ def manifest(docs: DataFrame, changed: Column, new_text: Column) -> DataFrame:
     top = _tiers(subroots)
     paths = _paths(top, top[-1].select("tree", "position", F.array().cast("array<string>").alias("path")))
     paths = paths.join(subroots.select("position", "source"), "position")
-    paths = stored(paths.select(F.col("source").alias("tree"), F.lit(0).alias("position"), "path"), "merkle")
+    paths = stored(paths.select(F.col("source").alias("tree"), F.lit(0).cast("long").alias("position"), "path"), "merkle")
 
     def proved(nodes: pa.Table, block: pa.Table) -> pa.Table:
         nodes, levels = _ordered(nodes)
