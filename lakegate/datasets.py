@@ -153,6 +153,14 @@ TONE_LABELS_SCHEMA = T.StructType(
     ]
 )
 
+FILE_BODIES_SCHEMA = T.StructType(
+    [
+        T.StructField("object_key", T.StringType()),
+        T.StructField("stored_at", T.TimestampType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "customer_details": CUSTOMER_DETAILS_SCHEMA,
     "purchases": PURCHASES_SCHEMA,
@@ -161,4 +169,5 @@ TABLE_SCHEMAS = {
     "run_events": RUN_EVENTS_SCHEMA,
     "ops_metrics": OPS_METRICS_SCHEMA,
     "tone_labels": TONE_LABELS_SCHEMA,
+    "file_bodies": FILE_BODIES_SCHEMA,
 }

@@ -21,6 +21,11 @@ from lakegate.functions.rules import digit_key, int_in_range, non_blank, parse_y
 LINEAGE_COLS = ["source_file", "uploaded_at", "record_pos"]
 
 
+def _others(df: DataFrame, *checked: str) -> list[str]:
+    """The columns that no rule looks at; they are carried along, so that records stay whole."""
+    return [c for c in df.columns if c not in (*LINEAGE_COLS, *checked)]
+
+
 def evaluate_once(df: DataFrame, columns: list[Column]) -> DataFrame:
     """Add columns computed exactly once per row.
 
@@ -74,7 +79,7 @@ def validate_customers(df: DataFrame) -> DataFrame:
         "CustomerID",
         "Name",
         "City",
-        *[c for c in ("Email",) if c in df.columns],
+        *_others(df, "CustomerID", "Name", "City"),
         "customer_key",
         "reject_reason",
     )
@@ -139,6 +144,7 @@ def validate_purchases(df: DataFrame) -> DataFrame:
     return out.select(
         *LINEAGE_COLS,
         "element",
+        *_others(df, "element"),
         "customer_key",
         "Amount",
         "Product",
@@ -188,7 +194,7 @@ def validate_feedback(df: DataFrame) -> DataFrame:
         "CustomerID",
         F.col("Rating").alias("RawRating"),
         "Feedback",
-        *[c for c in ("Channel",) if c in df.columns],
+        *_others(df, "CustomerID", "Rating", "Feedback"),
         "customer_key",
         F.col("_typed_rating").alias("Rating"),
         "reject_reason",

@@ -504,7 +504,9 @@ SINK_JSON = ALL + r""" SELECT source_file,
 FROM cur_pur WHERE reject_reason IS NULL"""
 SINK_XML = ALL + r""" SELECT c.source_file,
   CAST(row_number() OVER (PARTITION BY c.source_file ORDER BY c.record_pos) AS INT) AS record_pos,
-  c.CustomerID, c.Name, c.City, NULLIF(d.Email, '') AS Email
+  c.CustomerID, c.Name, c.City, NULLIF(d.Email, '') AS Email,
+  CASE WHEN len(d.Phones) > 0 THEN d.Phones END AS Phones,
+  CASE WHEN coalesce(d.Address.Street, d.Address.PostalCode, d.Address.Country) IS NOT NULL THEN d.Address END AS Address
 FROM cur_cust c JOIN customer_details d USING (source_file, uploaded_at, record_pos)
 WHERE c.reject_reason IS NULL"""
 

@@ -25,9 +25,9 @@ def _valid(spark: SparkSession, tables_dir: str, dataset) -> DataFrame:
 
 def sink_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_folder(spark, "sinks/xml")
-    files.write_xml(_valid(spark, tables_dir, CUSTOMERS), out)
-    back = files.read_xml(spark, out)
-    return back.select("source_file", "record_pos", *files.CUSTOMER_FIELDS)
+    files.write_xml(_valid(spark, tables_dir, CUSTOMERS), out, extra=files.CUSTOMER_NESTED)
+    back = files.read_xml(spark, out, extra=files.CUSTOMER_NESTED)
+    return back.select("source_file", "record_pos", *files.CUSTOMER_FIELDS, *files.CUSTOMER_NESTED)
 
 
 def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:

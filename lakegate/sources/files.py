@@ -13,21 +13,24 @@ partitioned layout the writers produce.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakegate.datasets import ADDRESS
+from lakegate.functions.documents import Unreadable, json_elements
 from lakegate.functions.jsonvalue import json_type_name, keep_repeated_keys
 from lakegate.operators.ordering import position_in_file
 
 CUSTOMER_FIELDS = ("CustomerID", "Name", "City", "Email")
+#: Children of a customer that aren't plain text: repeated ones, and one with children of its own.
+CUSTOMER_NESTED = {"Phones": T.StringType(), "Address": ADDRESS}
 FEEDBACK_FIELDS = ("CustomerID", "Rating", "Feedback", "Channel")
 XML_ROOT = "Customers"
 XML_ROW = "Customer"
 
 # CSV options shared by reader and writer: RFC 4180 quoting with doubled
-# quotes, values never trimmed, empty fields read as null, quoted line breaks
-# kept inside the record.
+# quotes, values never trimmed, quoted line breaks kept inside the record.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -57,7 +60,7 @@ def _raw_reader(spark: SparkSession, suffix: str):
 
 
 def _xml_schema(fields, with_partitions: bool) -> T.StructType:
-    cols = [T.StructField(f, T.ArrayType(T.StringType())) for f in fields]
+    cols = [T.StructField(f, T.ArrayType(CUSTOMER_NESTED.get(f, T.StringType()))) for f in fields]
     if with_partitions:
         cols += [T.StructField("source_file", T.StringType()), T.StructField("version", T.LongType())]
     return T.StructType(cols)
@@ -67,9 +70,15 @@ def _xml_options() -> dict[str, str]:
     return {"rowTag": XML_ROW, "ignoreSurroundingSpaces": "false", "encoding": "UTF-8", "mode": "PERMISSIVE"}
 
 
-def _first_values(fields) -> list[Column]:
-    # A repeated child is read as an array so that its first value is the one checked.
-    return [F.get(F.col(f), 0).alias(f) for f in fields]
+def _child_values(fields) -> list[Column]:
+    """Of a repeated child the first counts, but for phones; an address without any value is null."""
+    first = {f: F.get(F.col(f), 0) for f in fields}
+    if "Phones" in first:
+        first["Phones"] = F.col("Phones")
+    if "Address" in first:
+        parts = F.coalesce(*(first["Address"][part] for part in ADDRESS.names))
+        first["Address"] = F.when(parts.isNotNull(), first["Address"])
+    return [value.alias(f) for f, value in first.items()]
 
 
 def read_raw_xml(spark: SparkSession, root: str, suffix: str = ".xml", fields=CUSTOMER_FIELDS) -> DataFrame:
@@ -77,7 +86,7 @@ def read_raw_xml(spark: SparkSession, root: str, suffix: str = ".xml", fields=CU
     df = _raw_reader(spark, suffix).options(**_xml_options()).schema(_xml_schema(fields, False)).format("xml").load(root)
     df = df.select("*", _key_from_path(root).alias("source_file"))
     df = position_in_file(df, "source_file")
-    return df.select("source_file", "record_pos", *_first_values(fields))
+    return df.select("source_file", "record_pos", *_child_values(fields))
 
 
 def read_xml(spark: SparkSession, path: str, fields=CUSTOMER_FIELDS, extra=()) -> DataFrame:
@@ -86,7 +95,7 @@ def read_xml(spark: SparkSession, path: str, fields=CUSTOMER_FIELDS, extra=()) -
     df = spark.read.options(**_xml_options()).schema(schema).format("xml").load(path)
     df = position_in_file(df, "source_file", "version")
     return df.select(
-        "source_file", F.timestamp_micros("version").alias("uploaded_at"), "record_pos", *_first_values(list(fields) + list(extra))
+        "source_file", F.timestamp_micros("version").alias("uploaded_at"), "record_pos", *_child_values(list(fields) + list(extra))
     )
 
 
@@ -100,25 +109,29 @@ def write_xml(df: DataFrame, path: str, fields=CUSTOMER_FIELDS, extra=(), mode:
 
 # --------------------------------------------------------------------- JSON
 
-ELEMENT_ARRAY = "array<variant>"
-
-
 def read_raw_json_arrays(spark: SparkSession, root: str, suffix: str = ".json") -> DataFrame:
     """One row per element of every JSON array file under ``root``, non-objects included.
 
-    Each file is parsed as an array of VARIANTs, so one malformed or
-    non-object element does not turn the file into a single corrupt record.
-    A file that is not a JSON array yields no rows (see ``unreadable_files``).
+    Elements keep their text. One that is malformed is a row like the others, of null
+    ``json_type``. A file that isn't a whole JSON array yields no rows (see ``unreadable_files``).
     """
+
+    def split(text):
+        try:
+            return json_elements(text)
+        except Unreadable:
+            return None
+
     keep_repeated_keys(spark)
     files = _raw_reader(spark, suffix).text(root, wholetext=True)
-    files = files.select(_key_from_path(root).alias("source_file"), F.from_json("value", ELEMENT_ARRAY).alias("_a"))
-    elements = files.select("source_file", F.posexplode("_a").alias("_pos", "_v"))
+    elements = files.select(
+        _key_from_path(root).alias("source_file"), F.posexplode(F.udf(split, "array<string>")("value")).alias("_pos", "element")
+    )
     return elements.select(
         "source_file",
         (F.col("_pos") + 1).cast("int").alias("record_pos"),
-        F.to_json("_v").alias("element"),
-        json_type_name(F.schema_of_variant("_v")).alias("json_type"),
+        "element",
+        json_type_name(F.schema_of_variant(F.try_parse_json("element"))).alias("json_type"),
     )
 
 
@@ -135,9 +148,13 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write each element's JSON text unchanged, one per line, in file order."""
+    """Write each element's JSON text, one per line, in file order.
+
+    Line breaks in an element become spaces: JSON allows them between its values only.
+    """
+    line = F.translate("element", "\r\n", "  ").alias("value")
     ordered = _ordered_by_file(df)
-    _writer(ordered.select("source_file", "version", F.col("element").alias("value")), mode).partitionBy(
+    _writer(ordered.select("source_file", "version", line), mode).partitionBy(
         "source_file", "version"
     ).format("text").save(path)
 
@@ -167,51 +184,41 @@ def write_json_arrays(df: DataFrame, path: str, mode: str = "overwrite") -> None
 # ---------------------------------------------------------------------- CSV
 
 
-def _csv_schema(fields, with_partitions: bool) -> T.StructType:
-    cols = [T.StructField(f, T.StringType()) for f in fields]
-    if with_partitions:
-        cols += [T.StructField("source_file", T.StringType()), T.StructField("version", T.LongType())]
-    return T.StructType(cols)
+#: A value of a CSV line with the comma before it, quoted or not.
+CSV_VALUE = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
-def read_raw_csv(
-    spark: SparkSession, root: str, suffix: str = ".csv", fields=FEEDBACK_FIELDS, columns: int = 32
-) -> DataFrame:
-    """One all-string row per CSV record of every ``*.csv`` under ``root``, bound by header name.
+def _csv_records(reader: DataFrameReader, path: str, fields, partitions: str, file: Column, *file_cols: str) -> DataFrame:
+    """``file_cols``, ``record_pos`` and ``fields`` of each record, bound by each file's own header.
 
-    Each file's own header tells where its fields are, so files may order their
-    columns differently and have others too. A field that a header lacks is null.
-    ``columns`` is how many columns the widest file may have.
+    Files may order their columns differently and have others, in any number. A field
+    that a header lacks is null, and so is an empty one. Since the schema names a single
+    column, the reader also gives the whole text of each record that has several.
     """
-    names = [f"_c{k}" for k in range(columns)]
-    df = (
-        _raw_reader(spark, suffix)
-        .options(**CSV_OPTIONS)
-        .option("header", "false")
-        .schema(_csv_schema(names, False))
-        .format("csv")
-        .load(root)
-    )
-    df = df.select(F.array(*names).alias("_values"), _key_from_path(root).alias("source_file"))
-    lines = position_in_file(df, "source_file")
-    headers = lines.where("record_pos = 1").select("source_file", F.col("_values").alias("_header"))
-    records = lines.where("record_pos > 1").join(headers, "source_file")
+    reader = reader.options(**CSV_OPTIONS).option("header", "false").option("columnNameOfCorruptRecord", "_line")
+    df = reader.schema(f"_only string, _line string{partitions}").format("csv").load(path)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), "_line"), F.lit(CSV_VALUE), F.lit(1))
+    plain = F.transform(quoted, lambda v: F.when(v.startswith('"'), F.replace(v.substr(F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v))
+    lines = df.select(F.coalesce(plain, F.array("_only")).alias("_values"), file, *file_cols[1:])
+    lines = position_in_file(lines, *file_cols)
+    headers = lines.where("record_pos = 1").select(*file_cols, F.col("_values").alias("_header"))
+    records = lines.where("record_pos > 1").join(headers, [*file_cols])
     header = F.transform("_header", lambda name: F.coalesce(name, F.lit("")))
     place = [F.nullif(F.array_position(header, F.lit(f)), F.lit(0)).cast("int") - 1 for f in fields]
-    bound = [F.get("_values", at).alias(f) for at, f in zip(place, fields, strict=True)]
-    return records.select("source_file", (F.col("record_pos") - 1).alias("record_pos"), *bound)
+    bound = [F.nullif(F.get("_values", at), F.lit("")).alias(f) for at, f in zip(place, fields, strict=True)]
+    return records.select(*file_cols, (F.col("record_pos") - 1).alias("record_pos"), *bound)
+
+
+def read_raw_csv(spark: SparkSession, root: str, suffix: str = ".csv", fields=FEEDBACK_FIELDS) -> DataFrame:
+    """One all-string row per CSV record of every ``*.csv`` under ``root``, bound by header name."""
+    key = _key_from_path(root).alias("source_file")
+    return _csv_records(_raw_reader(spark, suffix), root, fields, "", key, "source_file")
 
 
 def read_csv(spark: SparkSession, path: str, fields=FEEDBACK_FIELDS) -> DataFrame:
-    """Read a zone folder written by ``write_csv``."""
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .schema(_csv_schema(fields, True))
-        .format("csv")
-        .load(path)
-    )
-    df = position_in_file(df, "source_file", "version")
+    """Read a zone folder of CSV files, each with its header."""
+    file = F.col("source_file")
+    df = _csv_records(spark.read, path, fields, ", source_file string, version long", file, "source_file", "version")
     return df.select("source_file", F.timestamp_micros("version").alias("uploaded_at"), "record_pos", *fields)
 
 

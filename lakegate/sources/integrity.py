@@ -1,16 +1,16 @@
 """Files in a landing folder that cannot be processed as a whole.
 
-A file fails when it is empty, when its bytes are not valid UTF-8, or when it
-does not parse in its format (a JSON file that is not an array, an XML file
-with a malformed element). The checks read files the way the scans do and
-aggregate per file, so a failing file is reported while the rest carry on:
+A file fails when it holds nothing but white space, when its bytes are not valid
+UTF-8, or when it isn't a whole document of its format: a JSON file that is not one
+array, XML that isn't well-formed up to its last tag, a CSV file cut off within quotes.
+A malformed element of a whole JSON array is a bad record, not a bad file. Failing
+files are reported while the rest carry on:
 
 - listing and sizes come from the ``binaryFile`` source without its content
   column, so no file body is loaded;
-- UTF-8 validity is checked line by line on a splittable text scan and
+- UTF-8 and quotes are checked line by line on a splittable text scan and
   combined per file with a partial aggregate;
-- JSON parse failures are files whose array parse yields null; XML failures are
-  files with a corrupt record in a permissive scan.
+- JSON and XML documents are read whole, each by one task.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lakegate.functions.documents import Unreadable, is_whole_xml, json_elements
 from lakegate.operators.arrivals import format_of
-from lakegate.sources.files import ELEMENT_ARRAY, XML_ROW, _key_from_path, _raw_reader
+from lakegate.sources.files import _key_from_path, _raw_reader
+
+#: Why a file can't be processed; of several reasons the first is reported.
+EMPTY, NOT_UTF8, UNPARSABLE = STATUSES = ("empty", "not_utf8", "unparsable")
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
@@ -41,45 +44,42 @@ def _listing(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("format", format_of(F.col("object_key")))
 
 
-def _not_utf8(spark: SparkSession, root: str) -> DataFrame:
+def _bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose lines show that they are blank, not UTF-8 or (CSV) have a quote that never closes."""
     lines = spark.read.option("recursiveFileLookup", "true").text(root)
-    lines = lines.select(_key_from_path(root).alias("object_key"), F.is_valid_utf8("value").alias("ok"))
-    per_file = lines.groupBy("object_key").agg(F.count_if(~F.col("ok")).alias("bad_lines"))
-    return per_file.filter(F.col("bad_lines") > 0).select("object_key", F.lit("not_utf8").alias("status"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    per_file = lines.groupBy(_key_from_path(root).alias("object_key")).agg(
+        F.count_if(~F.is_valid_utf8("value")).alias("bad"),
+        F.count_if(F.col("value").rlike(r"\S")).alias("filled"),
+        F.sum(quotes).alias("quotes"),
+    )
+    cut_off = F.col("object_key").endswith(".csv") & (F.col("quotes") % 2 == 1)
+    status = F.when(F.col("filled") == 0, EMPTY).when(F.col("bad") > 0, NOT_UTF8).when(cut_off, UNPARSABLE)
+    return per_file.select("object_key", status.alias("status")).where("status is not null")
 
 
-def _bad_json(spark: SparkSession, root: str) -> DataFrame:
-    docs = _raw_reader(spark, ".json").text(root, wholetext=True)
-    docs = docs.select(_key_from_path(root).alias("object_key"), F.from_json("value", ELEMENT_ARRAY).alias("_a"))
-    return docs.filter(F.col("_a").isNull()).select("object_key", F.lit("unparsable").alias("status"))
+def _bad_documents(spark: SparkSession, root: str) -> DataFrame:
+    """JSON and XML files that aren't one whole document."""
 
+    def is_array(text):
+        try:
+            json_elements(text)
+        except Unreadable:
+            return False
+        return True
 
-def _bad_xml(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([T.StructField("CustomerID", T.StringType()), T.StructField("_corrupt_record", T.StringType())])
-    rows = (
-        _raw_reader(spark, ".xml")
-        .options(rowTag=XML_ROW, mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record")
-        .schema(schema)
-        .format("xml")
-        .load(root)
-    )
-    rows = rows.select(
-        _key_from_path(root).alias("object_key"), F.col("_corrupt_record").isNotNull().alias("bad"), "CustomerID"
-    )
-    per_file = rows.groupBy("object_key").agg(F.count_if("bad").alias("bad_rows"), F.count("CustomerID").alias("_ids"))
-    # Spark rejects scans that read only the corrupt-record column; the id count keeps a data column in use.
-    failing = per_file.filter((F.col("bad_rows") > 0) & (F.col("_ids") >= 0))
-    return failing.select("object_key", F.lit("unparsable").alias("status"))
+    arrays = _raw_reader(spark, ".json").text(root, wholetext=True)
+    arrays = arrays.select(_key_from_path(root).alias("object_key"), F.udf(is_array, "boolean")("value").alias("whole"))
+    trees = _raw_reader(spark, ".xml").format("binaryFile").load(root)
+    trees = trees.select(_key_from_path(root).alias("object_key"), F.udf(lambda body: is_whole_xml(body), "boolean")("content").alias("whole"))
+    return arrays.unionAll(trees).where(~F.col("whole")).select("object_key", F.lit(UNPARSABLE).alias("status"))
 
 
 def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per supported file under ``root`` that cannot be processed, with its status."""
     listing = _listing(spark, root).filter(F.col("format") != "unsupported")
-    empty = listing.filter(F.col("size_bytes") == 0).select("object_key", F.lit("empty").alias("status"))
-    failures = reduce(DataFrame.unionByName, [empty, _not_utf8(spark, root), _bad_json(spark, root), _bad_xml(spark, root)])
-    # A file may fail several checks; report the first in this order.
-    rank = F.when(F.col("status") == "empty", 0).when(F.col("status") == "not_utf8", 1).otherwise(2)
-    first = failures.groupBy("object_key").agg(F.min(F.struct(rank.alias("r"), "status")).alias("_s"))
-    return listing.join(first, "object_key").select(
-        "object_key", "format", "size_bytes", F.col("_s.status").alias("status")
-    )
+    empty = listing.filter(F.col("size_bytes") == 0).select("object_key", F.lit(EMPTY).alias("status"))
+    failures = reduce(DataFrame.unionAll, [empty, _bad_lines(spark, root), _bad_documents(spark, root)])
+    rank = F.array_position(F.array(*map(F.lit, STATUSES)), F.col("status"))
+    first = failures.groupBy("object_key").agg(F.min_by("status", rank).alias("status"))
+    return listing.join(first, "object_key").select("object_key", "format", "size_bytes", "status")

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("customer_details", "purchases", "feedback", "landed_objects", "run_events", "ops_metrics", "tone_labels")
+TABLES = ("customer_details", "purchases", "feedback", "landed_objects", "run_events", "ops_metrics", "tone_labels", "file_bodies")
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,6 +23,10 @@ def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        v = v.values()
+    if isinstance(v, (list, tuple, type({}.values()))):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

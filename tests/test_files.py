@@ -1,11 +1,13 @@
 """File writers and readers round-trip records unchanged, in order, one folder per source file."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from lakegate.datasets import CUSTOMER_DETAILS_SCHEMA
 from lakegate.sources import files, zones
 from lakegate.operators.validate import validate_customers, validate_feedback, validate_purchases
 from tests.records import customers, feedback, purchases
@@ -123,7 +125,7 @@ def test_repeated_key_loses_no_element(spark):
     with open(os.path.join(root, "p.json"), "w") as file:
         file.write('[{"a": 1}, {"a": 1, "a": 2}, 5]')
     found = files.read_raw_json_arrays(spark, root).orderBy("record_pos").collect()
-    assert [row["element"] for row in found] == ['{"a":1}', '{"a":2}', "5"]
+    assert [json.loads(row["element"]) for row in found] == [{"a": 1}, {"a": 2}, 5]
 
 
 def test_csv_fields_are_found_by_each_files_header(spark, tmp_path):
@@ -139,3 +141,53 @@ def test_csv_fields_are_found_by_each_files_header(spark, tmp_path):
         ("a.csv", 2, "2", "4", None, None),
         ("b.csv", 1, "3", "2", "two\nlines", None),
     ]
+
+
+def test_malformed_element_loses_no_other(spark):
+    root = folder()
+    with open(os.path.join(root, "p.json"), "w") as file:
+        file.write('[{"a": 1}, {"a": oops, "b": [1, 2]},\n {"a": -0, "b": 2.50}]')  # made up for the test
+    found = files.read_raw_json_arrays(spark, root).orderBy("record_pos").collect()
+    assert [(r.record_pos, r.element, r.json_type) for r in found] == [
+        (1, '{"a": 1}', "object"),
+        (2, '{"a": oops, "b": [1, 2]}', None),
+        (3, '{"a": -0, "b": 2.50}', "object"),
+    ]
+
+
+def test_elements_with_line_breaks_stay_whole(spark):
+    pretty = '{\n  "CustomerID": 1,\r\n  "Amount": 2.5,\n  "Product": "Mug \\n",\n  "Date": "2024-01-05"\n}'
+    df = purchases(spark, [pretty, "5", pretty])
+    out = folder()
+    files.write_json_lines(df, out)
+    back = files.read_json_lines(spark, out).orderBy("record_pos").collect()
+    assert [json.loads(r.element) for r in back] == [json.loads(pretty), 5, json.loads(pretty)]
+    layout = zones.ZoneLayout(folder())
+    zones.write_zones({zones.PURCHASES: validate_purchases(df)}, layout)
+    kept = zones.read_zone(spark, layout, zones.VALIDATED, zones.PURCHASES).collect()
+    assert [json.loads(r.element) for r in kept] == [json.loads(pretty)] * 2
+
+
+def test_nested_customer_fields_survive_sinks_and_zones(spark):
+    rows = [
+        ("1", "Ana", "Oslo", None, ["1 ", "<2>"], (None, "0150", "NO")),
+        ("2", "Bo", "Lima", "b@x.org", [], (None, None, None)),
+        ("x", "Cy", "Rome", None, ["3"], None),
+    ]
+    df = spark.createDataFrame([("raw/customer_details/c.xml", i + 1, T1, *r) for i, r in enumerate(rows)], CUSTOMER_DETAILS_SCHEMA)
+    expected = {"1": (["1 ", "<2>"], (None, "0150", "NO")), "2": (None, None), "x": (["3"], None)}
+    out = folder()
+    files.write_xml(df, out, extra=files.CUSTOMER_NESTED)
+    back = files.read_xml(spark, out, extra=files.CUSTOMER_NESTED).collect()
+    assert {r.CustomerID: (r.Phones, r.Address) for r in back} == expected
+    layout = zones.ZoneLayout(folder())
+    zones.write_zones({zones.CUSTOMERS: validate_customers(df)}, layout)
+    found = [r for zone in zones.ZONES for r in zones.read_zone(spark, layout, zone, zones.CUSTOMERS).collect()]
+    assert {r.CustomerID: (r.Phones, r.Address) for r in found} == expected
+
+
+def test_csv_files_may_have_any_number_of_columns(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",".join(f"x{i}" for i in range(60)) + ",Rating,CustomerID\n" + '"a, ""b""",' * 60 + '" 4\n",7\n')
+    (tmp_path / "one.csv").write_text("CustomerID\n8\n")
+    found = {r.CustomerID: r.Rating for r in files.read_raw_csv(spark, str(tmp_path)).collect()}
+    assert found == {"7": " 4\n", "8": None}
