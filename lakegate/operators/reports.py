@@ -13,24 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.operators.conform import exact_sum, with_city
+from lakegate.operators.conform import with_city
+from lakegate.operators.sums import UNIT, exact_total, with_units
 
 
 def total_spend_by_city(customers: DataFrame) -> DataFrame:
     """``customers``: one row per golden customer with City and TotalSpend."""
-    return customers.groupBy("City").agg(
-        F.count(F.lit(1)).alias("customers"),
-        exact_sum(F.col("TotalSpend")).alias("total_spend"),
+    units = with_units(customers.select("City", "TotalSpend"), "TotalSpend").groupBy("City", UNIT).agg(
+        F.sum("_amount").alias("_amount"), F.count("*").alias("n")
     )
+    return units.groupBy("City").agg(F.sum("n").alias("customers"), exact_total().alias("total_spend"))
 
 
-def monthly_spend_by_city(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+def monthly_spend_by_city(customers: DataFrame, purchases: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Spend, purchases and distinct buyers per city and month; ``month`` is its first day."""
-    month = F.trunc("PurchaseDate", "month").alias("month")
-    return with_city(purchases, customers).groupBy("City", month).agg(
-        exact_sum(F.col("Amount")).alias("spend"),
-        F.count("*").alias("purchases"),
-        F.count_distinct("customer_key").alias("buyers"),
+    bought = with_city(purchases, customers, busy).select("City", F.trunc("PurchaseDate", "month").alias("month"), "customer_key", "Amount")
+    # A buyer's purchases of a month are one row for each unit; the buyer counts with the lowest.
+    buyer = with_units(bought, "Amount").groupBy("City", "month", "customer_key", UNIT).agg(
+        F.sum("_amount").alias("_amount"), F.count("*").alias("purchases")
+    )
+    lowest = F.min(UNIT).over(Window.partitionBy("City", "month", "customer_key"))
+    units = buyer.withColumn("counts", F.col(UNIT) == lowest).groupBy("City", "month", UNIT).agg(
+        F.sum("_amount").alias("_amount"), F.sum("purchases").alias("purchases"), F.count_if("counts").alias("buyers")
+    )
+    return units.groupBy("City", "month").agg(
+        exact_total().alias("spend"), F.sum("purchases").alias("purchases"), F.sum("buyers").alias("buyers")
     )
 
 

@@ -26,7 +26,7 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend, purchases and distinct buyers per city and month of purchase."""
     b = build(spark, tables_dir)
-    return reports.monthly_spend_by_city(b.customers, b.deduplicated(PURCHASES))
+    return reports.monthly_spend_by_city(b.customers, b.deduplicated(PURCHASES), b.busy_customers)
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:

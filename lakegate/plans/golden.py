@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES, Dataset
 from lakegate.operators import conform, dedup, reports
-from lakegate.operators.sentiment import lexicon_classifier, lexicon_sentiment, update_label_store
+from lakegate.operators.sentiment import lexicon_classifier, update_label_store
 from lakegate.operators.validate import validate, valid_side
 from lakegate.operators.versions import processed
 from lakegate.session import cut_lineage, work_folder
@@ -93,10 +93,24 @@ class GoldenBuild:
         # computes them anyway, so every semi join shares that one aggregate.
         return self.customers.select("customer_key")
 
+    def _busy(self, dataset: Dataset, key: str) -> DataFrame | None:
+        sampled = self.records[dataset].sample(conform.SAMPLED, seed=1)
+        return conform.busy_keys(valid_side(validate(sampled, dataset)), key)
+
+    @cached_property
+    def busy_customers(self) -> DataFrame | None:
+        """Customers with more purchases than one task should join."""
+        return self._busy(PURCHASES, "customer_key")
+
+    @cached_property
+    def frequent_texts(self) -> DataFrame | None:
+        """Feedback texts that more rows have than one task should join."""
+        return self._busy(FEEDBACK, "Feedback")
+
     @cached_property
     def purchases(self) -> DataFrame:
         return conform.known_only(
-            self.deduplicated(PURCHASES), self.customer_ids, spread_by=("Product", "PurchaseDate")
+            self.deduplicated(PURCHASES), self.customer_ids, busy=self.busy_customers, by=("Product", "PurchaseDate")
         )
 
     @cached_property
@@ -135,11 +149,11 @@ class GoldenBuild:
     # -- the wide table ---------------------------------------------------
     @cached_property
     def wide(self) -> DataFrame:
-        return conform.join_customer_details(self.customers, self.purchases, self.feedback)
+        return conform.join_customer_details(self.customers, self.purchases, self.feedback, self.busy_customers)
 
     @cached_property
     def wide_with_rollups(self) -> DataFrame:
-        return conform.attach_rollups(self.wide, self.purchase_roll, self.feedback_roll)
+        return conform.attach_rollups(self.wide, self.purchase_roll, self.feedback_roll, self.busy_customers)
 
     @cached_property
     def complete_rows(self) -> DataFrame:
@@ -153,7 +167,7 @@ class GoldenBuild:
 
     @cached_property
     def labelled_feedback(self) -> DataFrame:
-        return self.feedback.join(self.labels, "Feedback", "left")
+        return conform.attach_sentiment(self.feedback, self.labels, self.frequent_texts)
 
     @cached_property
     def golden(self) -> DataFrame:
@@ -164,7 +178,7 @@ class GoldenBuild:
         feedback rows before the fan-out, so no null-padded row and no
         label join at fan-out size is ever produced.
         """
-        rows = conform.fan_out(self.complete, self.purchases, self.labelled_feedback)
+        rows = conform.fan_out(self.complete, self.purchases, self.labelled_feedback, self.busy_customers)
         return conform.drop_incomplete_rows(rows, subset=conform.WIDE_COLUMNS + conform.ROLLUP_COLUMNS)
 
     # -- report inputs at their own grain ---------------------------------
@@ -184,20 +198,6 @@ class GoldenBuild:
         return union.agg(F.sum("n").cast("long").alias("record_count"))
 
 
-def customer_label_join(rows: DataFrame, labels_of_rows: DataFrame) -> DataFrame:
-    """Legacy label join on the customer key alone: n rows of a customer become n x n.
-
-    Output row (a, b) holds all columns of a and the label of b. Only the label
-    of b matters, so instead of pairing rows, each customer's labels are
-    counted (at most one row per label) and every row a is repeated once per
-    row b by expanding those counts. Row order within the multiset is free.
-    """
-    histogram = labels_of_rows.groupBy("CustomerID", "Sentiment").agg(F.count(F.lit(1)).alias("_n"))
-    joined = rows.join(histogram, "CustomerID")
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    return repeated.drop("_n", "_copy")
-
-
 def build(spark: SparkSession, tables_dir: str) -> GoldenBuild:
     return GoldenBuild(spark, RecordTables.from_folder(spark, tables_dir))
 
@@ -265,21 +265,13 @@ def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
-    return conform.attach_sentiment(b.complete_rows, b.labels)
+    return conform.attach_sentiment(b.complete_rows, b.labels, b.frequent_texts)
 
 
 def golden_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build(spark, tables_dir).golden
 
 
-def golden_table_customer_label_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = build(spark, tables_dir)
-    rows = b.complete_rows
-    labels = lexicon_sentiment(rows).select("Feedback", "Sentiment")
-    labels_of_rows = rows.select("CustomerID", "Feedback").join(labels, "Feedback")
-    return customer_label_join(rows, labels_of_rows).select(*conform.GOLDEN_COLUMNS)
-
-
 def clean_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build(spark, tables_dir).clean_record_count()
 
@@ -289,7 +281,9 @@ def report_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_avg_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.avg_rating_by_city(build(spark, tables_dir).golden_feedback_rows)
+    b = build(spark, tables_dir)
+    rated = b.feedback.select(F.col("customer_key").alias("CustomerID"), "Feedback", "Rating")
+    return reports.avg_rating_by_city(rated.join(b.complete.select("CustomerID", "City"), "CustomerID"))
 
 
 def report_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,17 +35,3 @@ def test_distinct_buyers_within_tolerance(spark):
     for city, n in exact.items():
         assert abs(got[city] - n) <= max(2, 0.05 * n)
 
-
-def test_customer_label_join_counts(spark):
-    """Per customer and label: rows = (customer's golden rows) x (rows of that customer with the label)."""
-    folder = tables("sf0.001")
-    out = golden.golden_table_customer_label_join(spark, folder)
-    got = {(r["CustomerID"], r["Sentiment"]): r["count"] for r in out.groupBy("CustomerID", "Sentiment").count().collect()}
-    rows = golden.golden_table(spark, folder).select("CustomerID", "Sentiment").collect()
-    per_customer, per_label = {}, {}
-    for r in rows:
-        per_customer[r["CustomerID"]] = per_customer.get(r["CustomerID"], 0) + 1
-        key = (r["CustomerID"], r["Sentiment"])
-        per_label[key] = per_label.get(key, 0) + 1
-    want = {key: per_customer[key[0]] * n for key, n in per_label.items()}
-    assert got == want

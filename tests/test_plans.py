@@ -26,7 +26,6 @@ QUERIES = [
     golden.attach_rollups,
     golden.report_total_spend,
     golden.report_sentiment_distribution,
-    golden.golden_table_customer_label_join,
     quality.record_reconciliation,
     quality.duplicate_key_conflicts,
     arrivals.validate_arrival_job,

@@ -1,12 +1,13 @@
 """A customer holding a third of all purchases: shuffle joins with split skewed partitions stay exact."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMER_DETAILS_SCHEMA, FEEDBACK_SCHEMA, PURCHASES_SCHEMA
-from lakegate.operators.conform import known_only
+from lakegate.operators import conform
 from lakegate.plans.golden import GoldenBuild
 from lakegate.sources.tables import RecordTables
 
@@ -81,12 +82,47 @@ def test_hot_customer(spark, skew_conf):
     assert [(r[0], r[1]) for r in hot] == [(purchases_per[1], 3)]
 
 
-def test_hot_customer_is_joined_in_several_tasks(spark, skew_conf):
-    purchases = spark.range(2000).select(
-        F.lit(1).cast("long").alias("customer_key"), F.concat(F.lit("P"), "id").alias("Product"), F.lit(T0.date()).alias("PurchaseDate")
-    )
-    keys = spark.createDataFrame([(1,), (2,)], "customer_key long")
-    known = known_only(purchases, keys, spread_by=("Product", "PurchaseDate"))
-    per_task = known.groupBy(F.spark_partition_id()).count().collect()
-    assert sum(row["count"] for row in per_task) == 2000
-    assert len(per_task) > 2
+@pytest.mark.parametrize("rows", [2_000, 20_000, 80_000])
+def test_tasks_stay_level_as_one_customer_grows(spark, monkeypatch, rows):
+    """However many purchases customer 1 has, no task joins many more than one part's share."""
+    monkeypatch.setattr(conform, "ROWS_PER_PART", 1_000)
+    monkeypatch.setattr(conform, "SAMPLED", 1.0)
+    settings = {"spark.sql.shuffle.partitions": "400", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        purchases = spark.range(rows).select(
+            F.when(F.col("id") < 50, F.col("id")).otherwise(1).alias("customer_key"),
+            F.concat(F.lit("P"), "id").alias("Product"),
+            F.lit(T0.date()).alias("PurchaseDate"),
+        )
+        busy = conform.busy_keys(purchases, "customer_key")
+        assert [(r.customer_key, r._parts) for r in busy.collect()] == [(1, rows // 1000)]
+        keys = spark.range(40).select(F.col("id").alias("customer_key"))
+        known = conform.known_only(purchases, keys, busy=busy, by=("Product", "PurchaseDate"))
+        city = conform.with_city(purchases, keys.withColumn("City", F.lit("Oslo")), busy)
+        for joined in (known, city):
+            per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+            # Two or three parts may fall into one of the 400 tasks.
+            assert sum(per_task) == rows - 10 and max(per_task) < 5_000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_no_busy_customer_needs_no_parts(spark):
+    assert conform.busy_keys(spark.range(100).select(F.lit(1).alias("customer_key")), "customer_key") is None
+
+
+def test_golden_table_is_the_same_with_busy_keys(spark, monkeypatch):
+    tables = RecordTables.from_folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plain = GoldenBuild(spark, tables)
+    assert plain.busy_customers is None and plain.golden.count() > 0
+    monkeypatch.setattr(conform, "ROWS_PER_PART", 5)
+    monkeypatch.setattr(conform, "SAMPLED", 1.0)
+    split = GoldenBuild(spark, tables)
+    assert split.busy_customers is not None and split.frequent_texts is not None
+    assert split.golden.exceptAll(plain.golden).isEmpty() and plain.golden.exceptAll(split.golden).isEmpty()
+    rows = conform.attach_sentiment(split.complete_rows, split.labels, split.frequent_texts)
+    assert rows.exceptAll(plain.golden).isEmpty() and rows.count() == plain.golden.count()
