@@ -156,13 +156,14 @@ def drop_incomplete_rows(wide: DataFrame, subset: list[str] | None = None) -> Da
 
 
 def attach_sentiment(wide: DataFrame, labels: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
-    """Join each row with the stored label of exactly its own feedback text; ``frequent`` has the busy texts.
+    """Join each row with the stored label of exactly its own feedback text, or ``Unknown``; ``frequent`` has the busy texts.
 
     The other columns tell the rows with a text apart, whether they are feedback or pairs with purchases.
     """
     parts = _dealt(wide, frequent, "Feedback", *(c for c in wide.columns if c != "Feedback"))
     known = _for_each_part(labels.select("Feedback", "Sentiment"), frequent, "Feedback")
-    return parts.join(known, ["Feedback", "_part"], "left").select(*wide.columns, "Sentiment")
+    label = F.coalesce("Sentiment", F.lit("Unknown")).alias("Sentiment")
+    return parts.join(known, ["Feedback", "_part"], "left").select(*wide.columns, label)
 
 
 def complete_customers(customers: DataFrame, purchase_roll: DataFrame, feedback_roll: DataFrame) -> DataFrame:

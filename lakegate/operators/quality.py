@@ -44,6 +44,11 @@ def counts(df: DataFrame) -> list[Column]:
     ]
 
 
+def version_counts(records: DataFrame) -> DataFrame:
+    """Valid and invalid records of every version of every file."""
+    return records.groupBy("source_file", "uploaded_at").agg(*counts(records))
+
+
 def dq_score(records: DataFrame) -> DataFrame:
     """One row: valid and invalid record counts and the overall score."""
     totals = records.agg(*counts(records))

@@ -104,9 +104,10 @@ def align_batch_replies(batches: DataFrame, reply_col: str = "reply") -> DataFra
     """One label per (batch_id, pos): reply line i labels text i when the line count matches."""
     lines = reply_lines(F.col(reply_col))
     matched = F.coalesce(F.size(lines) == F.size("texts"), F.lit(False))
-    prepared = batches.select("batch_id", "texts", "originals", lines.alias("_lines"), matched.alias("_matched"))
+    answered = F.col(reply_col).isNotNull().alias("answered")
+    prepared = batches.select("batch_id", "texts", "originals", lines.alias("_lines"), matched.alias("_matched"), answered)
     exploded = prepared.select(
-        "batch_id", "_lines", "_matched", "originals", F.posexplode("texts").alias("_i", "text")
+        "batch_id", "_lines", "_matched", "answered", "originals", F.posexplode("texts").alias("_i", "text")
     )
     label = F.when(
         F.col("_matched"), normalize_sentiment_label(F.element_at("_lines", F.col("_i") + 1))
@@ -117,6 +118,7 @@ def align_batch_replies(batches: DataFrame, reply_col: str = "reply") -> DataFra
         "text",
         F.element_at("originals", F.col("_i") + 1).alias("original"),
         label.alias("Sentiment"),
+        "answered",
     )
 
 
@@ -148,7 +150,7 @@ def model_classifier(
         batches = batches.repartition(callers, "batch_id")
         replied = call_model_per_batch(batches, model)
         labels = align_batch_replies(replied)
-        return labels.select(F.col("original").alias("Feedback"), "Sentiment")
+        return labels.select(F.col("original").alias("Feedback"), "Sentiment", "answered")
 
     return classify
 
@@ -171,12 +173,16 @@ def update_label_store(
 ) -> DataFrame:
     """Label the texts not yet in the store, append them, and return the whole store.
 
+    Labels that the classifier marks as not ``answered`` aren't stored, so that a later run asks again.
     Joining the store to rows by text selects the labels those rows need, so
     the texts are not recomputed to filter the store.
     """
     wanted = texts.select("Feedback").filter(F.col("Feedback").isNotNull()).distinct()
     stored = read_label_store(spark, path)
     new = wanted.join(stored.select("Feedback"), "Feedback", "left_anti")
-    labelled = classifier(new).select("Feedback", "Sentiment", F.current_timestamp().alias("labelled_at"))
+    labels = classifier(new)
+    if "answered" in labels.columns:
+        labels = labels.where("answered")
+    labelled = labels.select("Feedback", "Sentiment", F.current_timestamp().alias("labelled_at"))
     labelled.write.mode("append").parquet(path)
     return read_label_store(spark, path)

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators import audit
+from lakegate.session import work_folder
+from lakegate.sources.ledger import RunLedger
 from lakegate.sources.tables import read_table
 
 
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.run_ledger(read_table(spark, tables_dir, "run_events"))
+    """Write all run events to a ledger and return the state that it then has for each run."""
+    ledger = RunLedger(spark, work_folder(spark, "run_ledger"))
+    ledger.append(read_table(spark, tables_dir, "run_events"))
+    return ledger.latest()
 
 
 def stale_running_runs(spark: SparkSession, tables_dir: str, max_hours: float = 24.0) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES
 from lakegate.operators import quality
 from lakegate.plans.golden import GoldenBuild, build
+from lakegate.session import work_folder
+from lakegate.sources.metrics import append_metrics, read_metrics
 
 
 def _records(b: GoldenBuild, *cols: str) -> DataFrame:
@@ -33,7 +35,10 @@ def quarantine_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def validation_failure_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validation_failure_metrics(_records(build(spark, tables_dir)))
+    """Append a metric row for each file with invalid records to a metrics table, and return the table."""
+    path = work_folder(spark, "metrics")
+    append_metrics(quality.validation_failure_metrics(_records(build(spark, tables_dir))), path)
+    return read_metrics(spark, path).drop("month")
 
 
 def record_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

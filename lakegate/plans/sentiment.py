@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakegate.datasets import FEEDBACK
 from lakegate.functions.text import lexicon_score, normalize_sentiment_label as normalize, score_to_label
 from lakegate.operators import sentiment
+from lakegate.operators.conform import attach_sentiment
 from lakegate.operators.validate import valid_side, validate_feedback
 from lakegate.plans.golden import build
 from lakegate.session import work_folder
@@ -38,11 +39,13 @@ def classify_with_model(
 ) -> DataFrame:
     """Label distinct known feedback texts with a caller-supplied ``prompt -> reply`` model.
 
-    The labels are stored first, so that reading them again calls no model.
+    The labels are stored first, so that reading them again calls no model. Texts whose
+    call failed are ``Unknown``, and aren't stored.
     """
-    texts = build(spark, tables_dir).feedback
+    texts = build(spark, tables_dir).feedback.select("Feedback").distinct()
     store = work_folder(spark, "label_store/model")
-    return sentiment.update_label_store(spark, texts, store, sentiment.model_classifier(model, batch_size))
+    labels = sentiment.update_label_store(spark, texts, store, sentiment.model_classifier(model, batch_size))
+    return attach_sentiment(texts, labels)
 
 
 def normalize_sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:

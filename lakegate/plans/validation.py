@@ -11,6 +11,7 @@ from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES
 from lakegate.functions.rules import digit_key, int_in_range, non_blank
 from lakegate.operators import validate as v
 from lakegate.session import work_folder
+from lakegate.sources import zones
 from lakegate.sources.tables import RecordTables
 
 LINEAGE = ["source_file", "uploaded_at", "record_pos"]
@@ -38,19 +39,10 @@ def validate_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split every record of the three tables; both sides are written, then read back."""
-    t = _tables(spark, tables_dir)
-    split = v.quarantine_split(
-        {
-            CUSTOMERS: v.validate_customers(t.customers),
-            PURCHASES: v.validate_purchases(t.purchases),
-            FEEDBACK: v.validate_feedback(t.feedback),
-        }
-    )
-    out = work_folder(spark, "quarantine_split")
-    split.write.mode("overwrite").partitionBy("dataset", "side").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("dataset", *LINEAGE, "side", "reject_reason", "raw")
+    """Split every record of the three tables, write both sides to their zones and return all records."""
+    validated = {dataset: v.validate(df, dataset) for dataset, df in _tables(spark, tables_dir).items()}
+    layout = zones.ZoneLayout(work_folder(spark, "quarantine_split"))
+    return v.quarantine_split(zones.write_zones(validated, layout))
 
 
 def rule_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakegate.plans import arrivals, audit, golden, quality, sentiment, validation
+from lakegate.plans import audit, golden, jobs, quality, sentiment, validation
 from tests.conftest import tables
 
 
@@ -28,7 +28,7 @@ QUERIES = [
     golden.report_sentiment_distribution,
     quality.record_reconciliation,
     quality.duplicate_key_conflicts,
-    arrivals.validate_arrival_job,
+    jobs.validate_arrival_job,
     audit.stale_running_runs,
     audit.threshold_alerts,
     sentiment.build_prompt_batches,
