@@ -262,13 +262,14 @@ def pseudonymized(text: str, permute: Permutation) -> tuple[str, int]:
     return "".join(parts) + text[done:], replaced
 
 
-def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with pseudonyms in ``text``, and ``n_replaced``, their number in each row.
+def with_pseudonyms(docs: DataFrame, key: bytes, counted: bool = True) -> DataFrame:
+    """``docs`` with pseudonyms in ``text``, and ``n_replaced``, their number in each row, if ``counted``.
 
-    A null text stays null. All other columns stay; one named ``n_replaced`` is
-    replaced. Lengths don't change.
+    A null text stays null. All other columns stay, but that the count replaces one
+    named ``n_replaced``. Lengths don't change.
     """
-    docs = docs.drop("n_replaced")
+    added = ["n_replaced"] if counted else []
+    docs = docs.drop(*added)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permute = Permutation(key)
@@ -277,7 +278,7 @@ def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
             done = [(None, 0) if text is None else pseudonymized(text, permute) for text in texts]
             at = batch.schema.get_field_index("text")
             batch = batch.set_column(at, "text", pa.array([text for text, _ in done], pa.string()))
-            counts = pa.array([count for _, count in done], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, "n_replaced"])
+            counts = [pa.array([count for _, count in done], pa.int64())] if counted else []
+            yield pa.RecordBatch.from_arrays([*batch.columns, *counts], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(replace, T.StructType([*docs.schema, T.StructField("n_replaced", T.LongType())]))
+    return docs.mapInArrow(replace, T.StructType([*docs.schema, *(T.StructField(c, T.LongType()) for c in added)]))

@@ -4,8 +4,12 @@ Each text that passes the base rules becomes a vector of transformed statistics.
 For every language and source the minimum-covariance-determinant estimate gives
 the centre and spread of its ordinary texts: starting from medians and
 quartiles, each step keeps the ``CORE`` nearest share of the group and estimates
-anew from these, which never enlarges the determinant. A text far from its
-group's centre, by Mahalanobis distance, is rejected.
+anew from these. A text far from its group's centre, by Mahalanobis distance, is
+rejected.
+
+A few texts can't tell how far ordinary ones spread. Each estimate is therefore
+averaged with that of the whole language, which weighs as much as ``PRIOR`` texts:
+hardly anything in a large group, nearly everything in a group of one.
 
 All steps are aggregations over the whole table, so a source with a third of all
 texts is summed up where its rows lie, and no group is gathered in one place.
@@ -29,8 +33,8 @@ MOST_REPEATED_PERCENT = 50
 #: Share of a group's texts that its estimate rests on.
 CORE = 0.75
 STEPS = 4
-#: Groups with fewer texts are estimated together with the other small groups of their language.
-LEAST_GROUP = 200
+#: So many texts' weight has the language in the estimate of each of its groups.
+PRIOR = 200
 #: Chance that an ordinary, normally distributed text lies beyond the limit. The
 #: statistics of real texts have longer tails, so the chance is set very low.
 TAIL = 1e-12
@@ -102,59 +106,83 @@ def _inverse(spread: pd.Series) -> pd.Series:
     return spread.map(one)
 
 
+def _averaged(found: DataFrame) -> DataFrame:
+    """The estimates (``group``, ``language``, ``n``, ``centre``, ``spread``) averaged with their languages'."""
+    found = stored(found, "quality-estimates")
+    whole = found.where(F.col("group") == F.col("language"))
+    whole = whole.select("language", F.col("centre").alias("centre_of_all"), F.col("spread").alias("spread_of_all"))
+    share = F.col("n") / (F.col("n") + PRIOR)
+
+    def both(own: str) -> Column:
+        return F.zip_with(own, f"{own}_of_all", lambda x, y: share * x + (1 - share) * y)
+
+    averaged = found.join(whole, "language").select("group", both("centre").alias("centre"), _inverse(both("spread")).alias("inverse"))
+    return stored(averaged, "quality-estimates")
+
+
 def group_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group in ``rows``: columns ``group`` and ``NAMES``."""
-    quartiles = rows.groupBy("group").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in NAMES))
+    """``group``, ``centre`` and ``inverse`` covariance of each group in ``rows``, which has ``group``, ``language`` and ``NAMES``.
+
+    The whole language is a group of its own, named as in ``language``.
+    """
+    groups = F.explode(F.array("group", "language")).alias("group")
+    rows = rows.select(groups, "language", *NAMES)
+    quartiles = rows.groupBy("group", "language").agg(
+        F.count("*").alias("n"), *(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in NAMES)
+    )
     width = [(F.col(n)[2] - F.col(n)[0]) / 1.349 for n in NAMES]
     found = quartiles.select(
         "group",
+        "language",
+        "n",
         F.array(*(F.col(n)[1] for n in NAMES)).alias("centre"),
-        _inverse(F.array(*(width[i] * width[i] if i == j else F.lit(0.0) for i, j in PAIRS))).alias("inverse"),
+        F.array(*(width[i] * width[i] if i == j else F.lit(0.0) for i, j in PAIRS)).alias("spread"),
     )
     for _ in range(STEPS):
-        found = stored(found, "quality-estimates")
-        near = rows.join(found, "group").withColumn("distance", _squared_distance())
+        near = rows.join(_averaged(found), "group").withColumn("distance", _squared_distance())
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = near.join(limits, "group").where(F.col("distance") <= F.col("limit"))
-        found = core.groupBy("group").agg(
+        core = near.join(stored(limits, "quality-limits"), "group").where(F.col("distance") <= F.col("limit"))
+        found = core.groupBy("group", "language").agg(
+            F.count("*").alias("n"),
             F.array(*(F.avg(n) for n in NAMES)).alias("centre"),
             F.array(*(F.covar_pop(NAMES[i], NAMES[j]) for i, j in PAIRS)).alias("spread"),
         )
-        found = found.select("group", "centre", _inverse("spread").alias("inverse"))
-    return stored(found, "quality-estimates")
+    return _averaged(found)
 
 
-def _own_group() -> Column:
-    return F.struct(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
+def _judged(docs: DataFrame, keep_text: bool) -> DataFrame:
+    """``row``, the texts if wanted, their counts and the verdicts; all columns of ``docs`` but the text are in ``row``."""
+    counted = stored(with_text_counts(docs, keep_text), "quality-counts")
+    row, named = F.col("row"), {"ignoreNullFields": "false"}
+    # Texts as names, so that a join's key has no null.
+    group = F.to_json(F.struct(row["lang"].alias("lang"), row["source"].alias("source")), named).alias("group")
+    language = F.to_json(F.struct(row["lang"].alias("language")), named).alias("language")
+    passed = counted.where(~base_failed()).select(group, language, *(c.alias(n) for n, c in _vector().items()))
+    estimates = group_estimates(stored(passed, "quality-vectors"))
 
+    judged = counted.withColumn("group", group).join(estimates, "group", "left")
+    judged = judged.withColumns(_vector()).withColumn("base_failed", base_failed())
+    distance = F.when(~F.col("base_failed"), F.sqrt(F.greatest(_squared_distance(), F.lit(0.0))))
+    limit = math.sqrt(chi2_limit(1 - TAIL, len(NAMES)))
+    judged = judged.withColumn("distance", distance).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+    return judged.select("row", *(["text"] if keep_text else []), *COUNTS, "base_failed", "distance", "kept")
 
-def quality_verdicts(docs: DataFrame, keep_text: bool = False) -> DataFrame:
-    """``docs`` with the text counts, ``base_failed``, ``distance`` and ``kept``.
+
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """``docs`` without its texts, with their counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``docs`` needs the columns ``text``, ``lang`` and ``source``; columns with
     the names of the added ones are replaced. Null texts have no words and fail
-    the base rules. A null language or source is a group of its own. Repeated
+    the base rules. A null language or source is one of its own. Repeated
     rows are judged each for itself. ``distance`` is null where the base rules
     failed.
     """
-    added = ("base_failed", "distance", "kept", "group", "own", "centre", "inverse", *NAMES)
-    given = docs.drop(*added)
-    measured = with_text_counts(given.select("text", "lang", "source"), keep_text=False)
-    passed = measured.where(~base_failed()).select(_own_group().alias("own"), *(c.alias(n) for n, c in _vector().items()))
-    passed = stored(passed, "quality-vectors")
-
-    sizes = passed.groupBy("own").count()
-    rest = F.struct(F.col("own.lang").alias("lang"), F.lit(None).cast("string").alias("source"))
-    # Texts as groups' names, so that a join's key has no null.
-    group = F.to_json(F.when(F.col("count") < LEAST_GROUP, rest).otherwise(F.col("own")))
-    groups = stored(sizes.select("own", group.alias("group")), "quality-groups")
-    estimates = group_estimates(passed.join(groups, "own").drop("own"))
-
-    judged = with_text_counts(given, keep_text).withColumn("own", _own_group())
-    judged = judged.join(groups.join(estimates, "group").drop("group"), "own", "left")
-    judged = judged.withColumns(_vector()).withColumn("base_failed", base_failed())
-    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(F.greatest(_squared_distance(), F.lit(0.0)))))
-    limit = math.sqrt(chi2_limit(1 - TAIL, len(NAMES)))
-    judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
-    columns = [c for c in given.columns if c not in COUNTS and (keep_text or c != "text")]
-    return judged.select(*columns, *COUNTS, "base_failed", "distance", "kept")
+    judged = _judged(docs, keep_text=False)
+    given = [F.col("row")[c].alias(c) for c in docs.columns if c != "text" and c not in judged.columns]
+    return judged.select(*given, *judged.columns[1:])
+
+
+def of_good_quality(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns as they are."""
+    kept = _judged(docs, keep_text=True).where("kept")
+    return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakegate.llm.tables import text_blocks
@@ -53,20 +54,19 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def with_text_counts(docs: DataFrame, keep_text: bool = True) -> DataFrame:
-    """``docs`` with the ``COUNTS`` of its column ``text``; a null text has no words.
+    """``row``, the other columns of ``docs`` as a structure, its ``text`` if wanted, and the ``COUNTS`` of this.
 
-    Columns of ``docs`` with the name of a count are replaced. ``keep_text=False``
-    leaves the texts out of the result.
+    A null text has no words. ``docs`` may have columns of any name.
     """
-    kept = [f for f in docs.schema if f.name not in COUNTS and (keep_text or f.name != "text")]
-    docs = docs.select(*dict.fromkeys([f.name for f in kept] + ["text"]))
+    rest = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"), "text")
+    kept = rest.schema.names if keep_text else ["row"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):
             counts = text_counts(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(f.name) for f in kept] + [pa.array(counts[c], pa.int64()) for c in COUNTS],
-                [f.name for f in kept] + list(COUNTS),
+                [*map(batch.column, kept), *(pa.array(counts[c], pa.int64()) for c in COUNTS)], [*kept, *COUNTS]
             )
 
-    return docs.mapInArrow(count, T.StructType(kept + [T.StructField(c, T.LongType()) for c in COUNTS]))
+    schema = T.StructType([*(rest.schema[c] for c in kept), *(T.StructField(c, T.LongType()) for c in COUNTS)])
+    return rest.mapInArrow(count, schema)

@@ -130,9 +130,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows with equal id and text one stays.
     """
-    key = "_row_key"
-    keyed = docs.withColumn(key, F.md5(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
-    found = near_duplicates(keyed, key).groupBy("component")
-    first = found.agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", key)).alias("first"))
-    kept = stored(first.select(f"first.{key}"), "near-duplicates")
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    rows = docs.select(
+        "doc_id",
+        "text",
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+        F.md5(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")).alias("key"),
+    )
+    found = near_duplicates(rows, "key").groupBy("component")
+    first = found.agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "key")).alias("first"))
+    kept = stored(first.select("first.key"), "near-duplicates")
+    kept = rows.select("key", "row").join(kept, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select(*(F.col("row")[c].alias(c) for c in docs.columns))
