@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` are applied in turn. Each takes the session, the documents that the
-stage before left, and the folder with the other tables. ``run`` writes each
+stage before left, and the folder with the other tables. All but the last return
+documents with the columns that they came with, also others than the stages need.
+Null and empty texts fail the quality rules, so later stages see none of them. Of
+repeated rows one stays. Without documents every stage gives an empty table. ``run`` writes each
 stage's result as Parquet into the session's shared work folder and reads it
 again, so that a lost executor costs one stage at most.
 """
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakegate.llm.decontamination import without_contaminated
 from lakegate.llm.packing import pack
 from lakegate.llm.pseudonyms import with_pseudonyms
-from lakegate.llm.quality import quality_verdicts
+from lakegate.llm.quality import of_good_quality
 from lakegate.llm.queries import pseudonym_key, tokenizer_file
 from lakegate.llm.simhash import without_near_duplicates
 from lakegate.llm.tables import read_table, stored
@@ -21,7 +24,7 @@ from lakegate.llm.tables import read_table, stored
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_verdicts(docs, keep_text=True).where("kept").select(docs.columns)
+    return of_good_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    return with_pseudonyms(docs, pseudonym_key(spark)).select(docs.columns)
+    return with_pseudonyms(docs, pseudonym_key(spark), counted=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
