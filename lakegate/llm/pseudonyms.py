@@ -171,7 +171,10 @@ def _card(text: str, permute: Permutation) -> str | None:
 
 
 def _day(text: str, permute: Permutation) -> str | None:
-    """Dates are year-month-day, day.month.year or month/day/year; day/month/year where the month would exceed 12."""
+    """Dates are year-month-day, day.month.year or month/day/year; day/month/year where the month would exceed 12.
+
+    Days after the 12th stay such days, so that a date keeps its layout and has one pseudonym in all of them.
+    """
     first, second, third = map(int, re.split(r"\D", text))
     year_first, slashes = text[2].isdigit(), text[2] == "/"
     swapped = slashes and first > 12
@@ -184,9 +187,12 @@ def _day(text: str, permute: Permutation) -> str | None:
         return None
     if not _FIRST_DAY <= value.toordinal() <= _LAST_DAY:
         return None
-    late = (lambda n: date.fromordinal(n + _FIRST_DAY).day > 12) if swapped else (lambda _: True)
-    kind = "late day" if swapped else "day"
-    new = date.fromordinal(_FIRST_DAY + permute(value.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, kind, late))
+
+    def alike(number: int) -> bool:
+        return (date.fromordinal(number + _FIRST_DAY).day > 12) == (value.day > 12)
+
+    number = permute(value.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "day", alike)
+    new = date.fromordinal(_FIRST_DAY + number)
     parts = f"{new:%Y%m%d}" if year_first else f"{new:%m%d%Y}" if slashes and not swapped else f"{new:%d%m%Y}"
     return _filled(text, parts)
 

@@ -199,3 +199,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
         7: (None, "no_response", None),
     }
     assert found[3].headers == {"etag": 'W/"a"', "content-length": "3", "date": "d"}
+
+
+@pytest.mark.parametrize("day", ["2024-12-31", "2023-02-13", "1999-01-12", "2000-02-01"])
+def test_a_date_has_one_pseudonym_in_all_layouts(day):
+    year, month, number = day.split("-")
+    slashed = [f"{month}/{number}/{year}"] + ([f"{number}/{month}/{year}"] if int(number) > 12 else [])
+    layouts = [day, f"{year}/{month}/{number}", f"{number}.{month}.{year}", *slashed]
+    found = [pseudonyms.pseudonymized(f"on {text}, ", pseudonyms.Permutation(b"k" * 32))[0][3:-2] for text in layouts]
+    year, month, number = found[0].split("-")
+    slashed = [f"{month}/{number}/{year}"] + ([f"{number}/{month}/{year}"] if len(layouts) > 4 else [])
+    assert found == [found[0], f"{year}/{month}/{number}", f"{number}.{month}.{year}", *slashed]
+    assert found[0] != day
