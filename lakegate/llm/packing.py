@@ -39,6 +39,8 @@ SMALLEST_CUT = 16
 PIECES_PER_WORKER = 250_000
 #: So many words a worker remembers at most; then it begins anew.
 MOST_REMEMBERED = 700_000
+#: Words of more bytes aren't remembered: where words have no spaces between them, each is a sentence or more.
+LONGEST_REMEMBERED = 100
 #: In UTF-8, all characters from U+0300 on, the first that can join with the one before it, have such a byte.
 MAY_JOIN = rb"[\xcc-\xff]"
 
@@ -63,8 +65,6 @@ class WordIds(dict):
         self.as_written = re.compile(b"|".join([MAY_JOIN, *map(re.escape, added)])).search
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MOST_REMEMBERED:
-            self.clear()
         small = word.lower()
         if small != word and self.as_written(small):
             small = word
@@ -75,7 +75,10 @@ class WordIds(dict):
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             found = b"".join(i.to_bytes(4, "little") for i in ids)
-        self[word] = found
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= MOST_REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
 
