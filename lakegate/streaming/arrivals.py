@@ -99,10 +99,14 @@ class ArrivalBatch:
         try:
             if versions.isEmpty():
                 return
+            # Files stored at other times needn't be read: these bounds are compared with the statistics in Parquet files.
+            micros = versions.select(F.unix_micros("uploaded_at").alias("at"))
+            times = [F.timestamp_micros(F.lit(at)) for at in micros.agg(F.min("at"), F.max("at")).first()]
+            in_time = F.col("uploaded_at").between(*times)
             # The batch's records feed six zone writes, the manifest and the metrics:
             # validate them once (kept in memory, spilling to disk if large).
             validated = {
-                d: validate(with_suffix(df, d.suffix).join(versions, ["source_file", "uploaded_at"], "left_semi"), d).persist()
+                d: validate(with_suffix(df, d.suffix).where(in_time).join(versions, ["source_file", "uploaded_at"], "left_semi"), d).persist()
                 for d, df in self.tables.items()
             }
             zones.write_zones(validated, layout, mode="partitions", batch=batch_id)
