@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.datasets import CUSTOMERS, PURCHASES
-from lakegate.operators import customers, reports
-from lakegate.operators.versions import processed
+from lakegate.datasets import CUSTOMERS, PURCHASES, Dataset
+from lakegate.operators import customers, persons, reports, restatement
+from lakegate.operators.validate import validate, valid_side
+from lakegate.operators.versions import processed, with_suffix
 from lakegate.plans.golden import GoldenBuild, build
 from lakegate.session import cut_lineage
 from lakegate.sources.tables import RecordTables
@@ -39,3 +40,26 @@ def customer_change_feed(spark: SparkSession, tables_dir: str, since: datetime =
     tables = RecordTables.from_folder(spark, tables_dir)
     earlier = {d: processed(df.where(F.col("uploaded_at") < F.lit(since)), d) for d, df in tables.items()}
     return customers.profile_changes(GoldenBuild(spark, records=earlier).profiles, GoldenBuild(spark, tables).profiles)
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which customer ids probably belong to one person, by shared e-mail, phone, or name and city."""
+    return persons.identity_groups(build(spark, tables_dir).valid(CUSTOMERS))
+
+
+def person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile for each person across all their customer ids, so that nobody is counted or contacted twice."""
+    b = build(spark, tables_dir)
+    records = b.valid(CUSTOMERS)
+    return persons.person_profiles(records, persons.identity_groups(records), b.purchases, b.feedback)
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's spend as known when the month ended and as known now, after late files and corrections."""
+    tables = RecordTables.from_folder(spark, tables_dir)
+
+    def all_versions(dataset: Dataset) -> DataFrame:
+        records = restatement.with_time_in_force(with_suffix(tables.of(dataset), dataset.suffix))
+        return valid_side(validate(records, dataset))
+
+    return restatement.month_close_restatement(all_versions(PURCHASES), all_versions(CUSTOMERS))

@@ -515,6 +515,64 @@ SCAN_XML_CUSTOMERS = f"""
 SELECT source_file, record_pos, CustomerID, Name, City, Email
 FROM {_current('customer_details', '.xml')}"""
 
+PERSONS = ALL.replace("WITH ", "WITH RECURSIVE ", 1) + rf""",
+person_records AS (
+  SELECT r.customer_key, r.Name, r.City, r.Email, r.source_file, r.uploaded_at, r.record_pos,
+    list_filter(list_transform(coalesce(c.Phones, []), lambda p: regexp_replace(p, '[^0-9]', '', 'g')), lambda p: p <> '') AS digits
+  FROM cur_cust r JOIN customer_details c USING (source_file, uploaded_at, record_pos) WHERE r.reject_reason IS NULL),
+told AS (
+  SELECT DISTINCT customer_key, 'e' || lower(regexp_replace(Email, '^{WS}+|{WS}+$', '', 'g')) AS v FROM person_records
+    WHERE regexp_matches(Email, '{NON_WS}')
+  UNION SELECT customer_key, 'p' || unnest(digits) FROM person_records
+  UNION SELECT customer_key, 'n' || lower(regexp_replace(Name, '^{WS}+|{WS}+$', '', 'g')) || chr(0)
+    || lower(regexp_replace(City, '^{WS}+|{WS}+$', '', 'g')) FROM person_records),
+person_links AS (SELECT DISTINCT a.customer_key AS a, b.customer_key AS b FROM told a JOIN told b USING (v)),
+reached AS (SELECT a, b FROM person_links UNION SELECT r.a, l.b FROM reached r JOIN person_links l ON l.a = r.b),
+persons AS (SELECT a AS customer_key, min(b) AS person_key, count(DISTINCT b) AS members FROM reached GROUP BY a)"""
+CUSTOMER_IDENTITY_GROUPS = PERSONS + " SELECT * FROM persons"
+PERSON_PROFILES = PERSONS + rf""",
+person_details AS (
+  SELECT person_key, list_sort(list_distinct(list(customer_key))) AS ids,
+    arg_max(Name, (uploaded_at, source_file, record_pos)) AS Name,
+    arg_max(City, (uploaded_at, source_file, record_pos)) AS City,
+    arg_max(Email, (uploaded_at, source_file, record_pos)) FILTER (WHERE regexp_matches(Email, '{NON_WS}')) AS Email,
+    list_sort(list_distinct(flatten(list(digits)))) AS phones
+  FROM person_records JOIN persons USING (customer_key) GROUP BY person_key),
+person_purchases AS (
+  SELECT person_key, count(*) AS purchases, CAST(sum(CAST(Amount AS DECIMAL(38, 12))) AS DOUBLE) AS spend,
+    max(PurchaseDate) AS last_purchase FROM k_pur JOIN persons USING (customer_key) GROUP BY person_key),
+person_feedback AS (
+  SELECT person_key, count(*) AS feedbacks, CAST(avg(Rating) AS DOUBLE) AS avg_rating
+  FROM k_fb JOIN persons USING (customer_key) GROUP BY person_key)
+SELECT d.*, coalesce(purchases, 0) AS purchases, spend, last_purchase, coalesce(feedbacks, 0) AS feedbacks, avg_rating
+FROM person_details d LEFT JOIN person_purchases USING (person_key) LEFT JOIN person_feedback USING (person_key)"""
+# A month's close is asked of each version anew: was it the last one stored before?
+MONTH_CLOSE_RESTATEMENT = ALL + """,
+closes AS (SELECT DISTINCT CAST(date_trunc('month', d) AS DATE) AS month FROM pur_checked WHERE reject_reason IS NULL),
+pur_versions AS (SELECT DISTINCT source_file, uploaded_at FROM purchases WHERE ends_with(source_file, '.json')),
+cust_versions AS (SELECT DISTINCT source_file, uploaded_at FROM customer_details WHERE ends_with(source_file, '.xml')),
+pur_then AS (
+  SELECT month, source_file, max(uploaded_at) AS uploaded_at FROM closes, pur_versions
+  WHERE uploaded_at < CAST(month AS TIMESTAMP) + INTERVAL 1 MONTH GROUP BY ALL),
+cust_then AS (
+  SELECT month, source_file, max(uploaded_at) AS uploaded_at FROM closes, cust_versions
+  WHERE uploaded_at < CAST(month AS TIMESTAMP) + INTERVAL 1 MONTH GROUP BY ALL),
+ids_then AS (
+  SELECT DISTINCT month, customer_key FROM cust_then JOIN cust_checked USING (source_file, uploaded_at) WHERE reject_reason IS NULL),
+bought_then AS (
+  SELECT month, customer_key, amt FROM pur_then JOIN pur_checked USING (source_file, uploaded_at)
+  WHERE reject_reason IS NULL AND date_trunc('month', d) = month
+  QUALIFY row_number() OVER (PARTITION BY month, customer_key, prod_x, d ORDER BY uploaded_at, source_file, record_pos) = 1),
+sums_then AS (
+  SELECT month, count(*) AS n, CAST(sum(CAST(amt AS DECIMAL(38, 12))) AS DOUBLE) AS spend
+  FROM bought_then SEMI JOIN ids_then USING (month, customer_key) GROUP BY month),
+sums_now AS (
+  SELECT CAST(date_trunc('month', PurchaseDate) AS DATE) AS month, count(*) AS n,
+    CAST(sum(CAST(Amount AS DECIMAL(38, 12))) AS DOUBLE) AS spend FROM k_pur GROUP BY 1)
+SELECT month, coalesce(t.n, 0) AS purchases_at_close, coalesce(w.n, 0) AS purchases_now,
+  coalesce(t.spend, 0) AS spend_at_close, coalesce(w.spend, 0) AS spend_now
+FROM sums_then t FULL JOIN sums_now w USING (month)"""
+
 QUERIES = {
     "scan_xml_customers": SCAN_XML_CUSTOMERS,
     "sink_csv": SINK_CSV,
@@ -562,6 +620,9 @@ QUERIES = {
     "customer_rfm_scores": CUSTOMER_RFM_SCORES,
     "customer_history": CUSTOMER_HISTORY,
     "customer_change_feed": CUSTOMER_CHANGE_FEED,
+    "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
+    "person_profiles": PERSON_PROFILES,
+    "month_close_restatement": MONTH_CLOSE_RESTATEMENT,
     "report_avg_rating": REPORT_AVG_RATING,
     "report_sentiment_distribution": REPORT_SENTIMENT_DISTRIBUTION,
     "sentiment_label_store": SENTIMENT_LABEL_STORE,

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.datasets import CUSTOMERS, FEEDBACK, PURCHASES
-from lakegate.operators import quality
+from lakegate.operators import drift, quality
 from lakegate.plans.golden import GoldenBuild, build
 from lakegate.session import work_folder
 from lakegate.sources.metrics import append_metrics, read_metrics
+from lakegate.sources.tables import RecordTables
 
 
 def _records(b: GoldenBuild, *cols: str) -> DataFrame:
@@ -62,3 +63,8 @@ def late_file_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_backfills(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Purchase files whose valid purchases include ones dated more than ``days`` before the upload."""
     return quality.purchase_backfills(build(spark, tables_dir).valid(PURCHASES), days)
+
+
+def purchase_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and value types of all purchase records and since when, to notice a sender's format change."""
+    return drift.schema_drift(RecordTables.from_folder(spark, tables_dir).purchases)
