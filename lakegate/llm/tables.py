@@ -1,4 +1,4 @@
-"""Reading document tables and storing results that several jobs read."""
+"""Reading document tables, and their texts in blocks."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegate.session import table_path, work_folder
+from lakegate.session import table_path
 
 #: Texts are worked on in blocks of about this many bytes, which bounds a task's
 #: arrays whatever the number of rows in an Arrow batch. A longer text is a block
@@ -19,17 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once into the session's shared work folder and return it as read from there.
-
-    Later jobs then neither repeat the work nor depend on executors that may be
-    gone, and Spark knows the true size of the table when it plans a join.
-    """
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The batches cut into slices of about ``BLOCK_BYTES`` of text, each with its text column."""
     for batch in batches:
