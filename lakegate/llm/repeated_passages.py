@@ -5,14 +5,18 @@ whose words also start earlier: in a document with a smaller id, or before in th
 same text.
 
 1. Of the 8-word phrases in each window the one with the lowest hash is kept, so
-   equal windows keep the same phrase. Phrases kept twice or more are recurring.
-2. Documents are dealt out with their recurring phrases. For each block of texts
-   these are compiled into an Aho-Corasick automaton over words, which locates all
-   their occurrences in the block. Only windows around these can recur.
-3. The windows' hashes meet in shards, packed, each once for a block however often
-   the block has it. A shard answers with a bit for each: whether it starts earlier
-   in another block.
-4. The blocks' words are removed by these answers.
+   equal windows keep the same phrase. Only windows whose phrase is kept twice or
+   more can recur. Texts with such windows stay together as blocks.
+2. The windows' hashes meet in shards, packed, each once for a block however often
+   the block has it. A shard answers where each first starts.
+3. Windows in a row that first start in a row elsewhere make a passage. Its words are
+   taken from the document where it starts, once for all blocks that need it.
+4. Each block's passages are compiled into an Aho-Corasick automaton over words. The
+   block's texts stream through it, which locates every occurrence. What it finds in
+   a document with a greater id than the passage's, or again in the same text, goes.
+
+Hashes only tell which passages to look for. Words are removed where the automaton
+has found the words themselves, so different texts with equal hashes remove nothing.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ _LAST = np.iinfo(np.int64).max
 
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 _BLOCK = "block long, ids array<long>, texts array<string>, marks binary"
+_PASSAGE = pa.schema([("source", pa.int64()), ("at", pa.int64()), ("length", pa.int64()), ("passage", pa.string())])
+_ASKED = pa.schema([("block", pa.int64()), *_PASSAGE])
 
 
 def _whole_windows(words: WordArrays, size: int) -> np.ndarray:
@@ -47,22 +53,23 @@ def _whole_windows(words: WordArrays, size: int) -> np.ndarray:
     return row[: max(len(row) - size + 1, 0)] == row[size - 1 :]
 
 
-def kept_phrases(words: WordArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the phrases with the lowest hash in any window."""
+def kept_phrases(words: WordArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All phrases' hashes, the windows by their first word, and the place of the phrase that each keeps."""
     phrases, span = window_hashes(hashes, PHRASE), WINDOW - PHRASE + 1
-    if len(phrases) < span:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(phrases, span).argmin(axis=1) + np.arange(len(phrases) - span + 1)
-    places = np.unique(lowest[_whole_windows(words, WINDOW)])
-    return phrases[places], places
+    windows = np.flatnonzero(_whole_windows(words, WINDOW))
+    if not len(windows):
+        return phrases, windows, windows
+    lowest = np.lib.stride_tricks.sliding_window_view(phrases, span).argmin(axis=1)
+    return phrases, windows, lowest[windows] + windows
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``phrase``, ``key`` of the text, and how often the text keeps the phrase."""
     for batch, texts in text_blocks(batches):
         words = word_arrays(texts)
-        phrases, places = kept_phrases(words, words.hashes())
-        row = words.row[places]
+        phrases, _, places = kept_phrases(words, words.hashes())
+        places = np.unique(places)
+        phrases, row = phrases[places], words.row[places]
         order = np.lexsort((phrases, row))
         phrases, row = phrases[order], row[order]
         new = np.append(True, (phrases[1:] != phrases[:-1]) | (row[1:] != row[:-1]))[: len(row)]
@@ -73,25 +80,11 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["phrase", "key", "times"])
 
 
-def windows_near(words: WordArrays, hashes: np.ndarray, recurring: np.ndarray) -> np.ndarray:
-    """Mark the windows, by their first word, that hold one of the recurring phrases."""
+def windows_that_may_recur(words: WordArrays, hashes: np.ndarray, recurring: np.ndarray) -> np.ndarray:
+    """Mark the windows, by their first word, that keep one of the recurring phrases."""
     marks = np.zeros(len(hashes), bool)
-    phrases, places = kept_phrases(words, hashes)
-    found = places[np.isin(phrases, recurring)]
-    if not len(found):
-        return marks
-    number = np.unique(hashes, return_inverse=True)[1].tolist()
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for place in found.tolist():
-        automaton.add_word(tuple(number[place : place + PHRASE]))
-    automaton.make_automaton()
-    ends = np.fromiter((end for end, _ in automaton.iter(tuple(number))), np.int64)
-    # A window holds the phrase if it starts at most so many words before it.
-    change = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(change, np.maximum(ends - WINDOW + 1, 0), 1)
-    np.add.at(change, ends - PHRASE + 2, -1)
-    whole = _whole_windows(words, WINDOW)
-    marks[: len(whole)] = (np.cumsum(change)[: len(whole)] > 0) & whole
+    phrases, windows, places = kept_phrases(words, hashes)
+    marks[windows] = np.isin(phrases, recurring)[places]
     return marks
 
 
@@ -107,13 +100,13 @@ def _results(ids: list, words: WordArrays, rows: np.ndarray, removed: np.ndarray
     return [pa.array([ids[r] for r in rows.tolist()], pa.int64()), pa.array(words.counts[rows]), pa.array(sums), pa.array(digests)]
 
 
-def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without a window that may recur are finished; the others stay together as a block."""
     block = TaskContext.get().partitionId() << 32
     for batch, texts in text_blocks(batches):
         words, ids = word_arrays(texts), batch.column("doc_id").to_pylist()
         hashes = words.hashes()
-        marks = windows_near(words, hashes, batch.column("phrases").flatten().to_numpy().view(np.uint64))
+        marks = windows_that_may_recur(words, hashes, batch.column("phrases").flatten().to_numpy().view(np.uint64))
         some = np.diff(np.append(0, np.cumsum(marks))[words.first]) > 0
         done, open_ = np.flatnonzero(~some), np.flatnonzero(some)
         columns = _results(ids, words, done, np.zeros(len(hashes), bool))
@@ -143,7 +136,9 @@ class _Windows:
         self.places = np.flatnonzero(marked)
         self.hashes = window_hashes(hashes, WINDOW)[self.places]
         self.rows = self.words.row[self.places]
-        self.ids = np.array([_LAST if i is None else i for i in ids], np.int64)[self.rows]
+        self.ids = _known_ids(ids)[self.rows]
+        #: Words before the window in its text.
+        self.at = (self.places - self.words.first[self.rows]).astype(np.int32)
         # Equal windows follow each other, those with the smallest id first.
         self.order = np.lexsort((self.places, self.ids, self.hashes))
         ordered = self.hashes[self.order]
@@ -152,20 +147,94 @@ class _Windows:
         # Sent out by text, as ids then repeat and take little room.
         self.sent = firsts[np.argsort(firsts)]
 
-    def repeated(self, earlier: np.ndarray) -> np.ndarray:
-        """Which windows start earlier, given which of those sent out do so in other blocks."""
-        before = np.zeros(len(self.places), bool)
-        before[self.sent] = earlier
-        group = np.cumsum(self.new) - 1
-        first = self.order[self.new][group]
-        smaller = self.ids[first] < self.ids[self.order]
-        found = np.zeros(len(self.places), bool)
-        found[self.order] = before[first] | smaller
-        # Or before in the same text.
+    def _runs(self, found: np.ndarray, source: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First windows and numbers of words of the runs whose windows follow each other here and at their source."""
+        follows = np.zeros(len(found), bool)
+        follows[1:] = (
+            (found[1:] & found[:-1])
+            & (np.diff(self.places) == 1)
+            & (np.diff(self.rows) == 0)
+            & (source[1:] == source[:-1])
+            & (np.diff(at) == 1)
+        )
+        starts = np.flatnonzero(found & ~follows)
+        windows = np.add.reduceat(found.astype(np.int64), starts) if len(starts) else starts
+        return starts, windows + WINDOW - 1
+
+    def passages(self, source: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[int, str]]]:
+        """Passages to fetch, as rows of id, place and number of words, and those that a text itself repeats.
+
+        ``source`` and ``at`` tell the document and place where each window sent out first starts.
+        """
+        first_id, first_at = np.zeros(len(self.places), np.int64), np.zeros(len(self.places), np.int32)
+        first_id[self.sent], first_at[self.sent] = source, at
+        of = np.zeros(len(self.places), np.int64)
+        of[self.order] = self.order[self.new][np.cumsum(self.new) - 1]
+        first_id, first_at = first_id[of], first_at[of]
+        earlier = first_id < self.ids
+        starts, length = self._runs(earlier, first_id, first_at)
+        fetched = np.unique(np.stack([first_id[starts], first_at[starts], length], axis=1), axis=0)
+
         by_row = np.lexsort((self.places, self.rows, self.hashes))
         hashes, rows = self.hashes[by_row], self.rows[by_row]
-        found[by_row[1:]] |= (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
-        return found
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)]
+        own = np.zeros(len(self.places), np.int64)
+        own[by_row] = self.places[by_row][new][np.cumsum(new) - 1]
+        starts, length = self._runs((own < self.places) & ~earlier, self.rows, own)
+        repeated = [
+            (int(self.ids[start]), self.words.passage(own[start], count)) for start, count in zip(starts, length, strict=True)
+        ]
+        return fetched, repeated
+
+
+def _known_ids(ids: list) -> np.ndarray:
+    return np.array([_LAST if i is None else i for i in ids], np.int64)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each passage that is asked of a document."""
+    for batch, texts in text_blocks(batches):
+        words, found = word_arrays(texts), []
+        for row, (source, spans) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("source", "spans")), strict=True)):
+            for span in spans:
+                # Another document with this id may be shorter.
+                if span["at"] + span["length"] <= words.counts[row]:
+                    passage = words.passage(words.first[row] + span["at"], span["length"])
+                    found.append({"source": source, **span, "passage": passage})
+        yield from pa.Table.from_pylist(found, _PASSAGE).to_batches()
+
+
+def located(words: WordArrays, ids: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Which words lie in a passage that starts earlier.
+
+    ``words`` has the texts with these ``ids``, then the passages of these ``sources``.
+    """
+    numbers, texts = words.numbers() + 1, len(ids)
+    count = words.first[texts]
+    change = np.zeros(count + 1, np.int64)
+    earliest: dict[tuple, int] = {}
+    for source, a, b in zip(sources.tolist(), words.first[texts:-1].tolist(), words.first[texts + 1 :].tolist(), strict=True):
+        passage = tuple(numbers[a:b].tolist())
+        earliest[passage] = min(source, earliest.get(passage, source))
+    if not earliest:
+        return change[:-1] > 0
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for number, passage in enumerate(earliest):
+        automaton.add_word(passage, number)
+    automaton.make_automaton()
+    # A zero, which is no word, ends each text.
+    stream = np.insert(numbers[:count], words.first[1 : texts + 1], 0)
+    found = np.fromiter(automaton.iter(tuple(stream.tolist())), np.dtype((np.int64, 2)))
+    ends, passages = found[:, 0] - np.cumsum(stream == 0)[found[:, 0]], found[:, 1]
+    rows = words.row[ends]
+    starts = ends + 1 - np.array([len(passage) for passage in earliest])[passages]
+    order = np.lexsort((starts, rows, passages))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (np.diff(passages[order]) == 0) & (np.diff(rows[order]) == 0)
+    gone = again | (np.array(list(earliest.values()))[passages] < ids[rows])
+    np.add.at(change, starts[gone], 1)
+    np.add.at(change, ends[gone] + 1, -1)
+    return np.cumsum(change)[:-1] > 0
 
 
 def _block_windows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, _Windows]]:
@@ -174,6 +243,13 @@ def _block_windows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, _Windows]]
         yield k, batch.column("block")[k].as_py(), _Windows(ids, texts[k].values, batch.column("marks")[k].as_py())
 
 
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of hashes by shard, and where each shard begins in it, with the end of the last."""
+    shard = (hashes % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` of each row of ``docs``.
 
@@ -191,61 +267,75 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     recurring = stored(recurring, "recurring-phrases")
     own = phrases.select("phrase", "key").join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
     dealt = docs.join(own.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "phrases")
-    located = stored(dealt.mapInArrow(_located, f"{_RESULT}, {_BLOCK}"), "located-passages")
-    blocks = located.where("block IS NOT NULL").select("block", "ids", "texts", "marks")
+    texts = stored(dealt.mapInArrow(_sorted_out, f"{_RESULT}, {_BLOCK}"), "recurring-texts")
+    blocks = texts.where("block IS NOT NULL").select("block", "ids", "texts", "marks")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block, windows in _block_windows(batch):
-                hashes, ids = windows.hashes[windows.sent], windows.ids[windows.sent]
-                shard = (hashes % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+                hashes, ids, at = windows.hashes[windows.sent], windows.ids[windows.sent], windows.at[windows.sent]
+                order, cuts = _by_shard(hashes, shards)
                 parts = [(s, order[a:b]) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-                columns = [
-                    pa.array([s for s, _ in parts], pa.int64()),
-                    pa.array([block] * len(parts), pa.int64()),
-                    pa.array([hashes[at].tobytes() for _, at in parts], pa.binary()),
-                    pa.array([ids[at].tobytes() for _, at in parts], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "hashes", "ids"])
+                columns = [pa.array([s for s, _ in parts], pa.int64()), pa.array([block] * len(parts), pa.int64())]
+                columns += [pa.array([values[part].tobytes() for _, part in parts], pa.binary()) for values in (hashes, ids, at)]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "hashes", "ids", "at"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
         if not rows:
             return
-        hashes = np.frombuffer(b"".join(row[2] for row in rows), np.uint64)
-        ids = np.frombuffer(b"".join(row[3] for row in rows), np.int64)
-        order = np.lexsort((ids, hashes))
+        hashes, ids, at = (
+            np.frombuffer(b"".join(row[i] for row in rows), kind) for i, kind in [(2, np.uint64), (3, np.int64), (4, np.int32)]
+        )
+        order = np.lexsort((at, ids, hashes))
         new = np.append(True, hashes[order][1:] != hashes[order][:-1])
-        smallest = ids[order][new][np.cumsum(new) - 1]
-        earlier = np.zeros(len(ids), bool)
-        earlier[order] = smallest < ids[order]
-        cuts = np.cumsum([len(row[2]) // 8 for row in rows])[:-1]
-        bits = [np.packbits(part).tobytes() for part in np.split(earlier, cuts)]
-        columns = [pa.array([row[0] for row in rows]), pa.array([row[1] for row in rows]), pa.array(bits, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "bits"])
+        first = np.zeros(len(order), np.int64)
+        first[order] = order[new][np.cumsum(new) - 1]
+        cuts = np.cumsum([0] + [len(row[2]) // 8 for row in rows])
+        parts = [first[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        columns = [pa.array([row[0] for row in rows]), pa.array([row[1] for row in rows])]
+        columns += [pa.array([values[part].tobytes() for part in parts], pa.binary()) for values in (ids, at)]
+        yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "ids", "at"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, block, windows in _block_windows(batch):
+                order, cuts = _by_shard(windows.hashes[windows.sent], shards)
+                source, at = np.zeros(len(order), np.int64), np.zeros(len(order), np.int32)
+                for part in batch.column("answers")[k].as_py():
+                    here = order[cuts[part["shard"]] : cuts[part["shard"] + 1]]
+                    source[here], at[here] = np.frombuffer(part["ids"], np.int64), np.frombuffer(part["at"], np.int32)
+                fetched, repeated = windows.passages(source, at)
+                rows = [{"block": block, "source": s, "at": a, "length": n} for s, a, n in fetched.tolist()]
+                rows += [{"block": block, "source": s, "passage": passage} for s, passage in repeated]
+                yield from pa.Table.from_pylist(rows, _ASKED).to_batches()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, _, windows in _block_windows(batch):
-                shard = (windows.hashes[windows.sent] % np.uint64(shards)).astype(np.int64)
-                earlier = np.zeros(len(shard), bool)
-                order = np.argsort(shard, kind="stable")
-                for part in batch.column("answers")[k].as_py():
-                    a, b = np.searchsorted(shard[order], [part["shard"], part["shard"] + 1])
-                    earlier[order[a:b]] = np.unpackbits(np.frombuffer(part["bits"], np.uint8), count=b - a)
-                starts = windows.places[windows.repeated(earlier)]
-                change = np.zeros(len(windows.words.start) + 1, np.int64)
-                change[starts] += 1
-                np.add.at(change, starts + WINDOW, -1)
-                removed = np.cumsum(change)[:-1] > 0
-                ids = batch.column("ids")[k].as_py()
-                columns = _results(ids, windows.words, np.arange(len(ids)), removed)
+            for k, ids in enumerate(batch.column("ids").to_pylist()):
+                passages = batch.column("passages")[k].values
+                sources = np.zeros(0, np.int64) if passages is None else passages.field("source").to_numpy()
+                texts = [batch.column("texts")[k].values] + ([] if passages is None else [passages.field("passage")])
+                words = word_arrays(pa.concat_arrays(texts))
+                removed = np.zeros(len(words.start), bool)
+                removed[: words.first[len(ids)]] = located(words, _known_ids(ids), sources)
+                columns = _results(ids, words, np.arange(len(ids)), removed)
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    sent = blocks.mapInArrow(send, "shard long, block long, hashes binary, ids binary").repartition(shards, "shard")
-    answers = sent.mapInArrow(answer, "shard long, block long, bits binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "bits")).alias("answers"))
-    rest = blocks.join(answers, "block").mapInArrow(remove, _RESULT)
-    return located.where("block IS NULL").select("doc_id", "n_words", "n_removed", "kept_sha256").unionAll(rest)
+    sent = blocks.mapInArrow(send, "shard long, block long, hashes binary, ids binary, at binary").repartition(shards, "shard")
+    answers = sent.mapInArrow(answer, "shard long, block long, ids binary, at binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "ids", "at")).alias("answers"))
+    asked = blocks.join(answers, "block").mapInArrow(ask, "block long, source long, at long, length long, passage string")
+    asked = stored(asked, "asked-passages")
+
+    # Each passage is cut out once, however many blocks ask for it.
+    away = asked.where("passage IS NULL").drop("passage")
+    spans = away.groupBy("source").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    sources = docs.select(F.col("doc_id").alias("source"), "text").join(spans, "source")
+    passages = sources.mapInArrow(_passages, "source long, at long, length long, passage string").distinct()
+    passages = stored(passages, "passages")
+    dealt = away.join(passages, ["source", "at", "length"]).select("block", "source", "passage")
+    dealt = dealt.unionAll(asked.where("passage IS NOT NULL").select("block", "source", "passage"))
+    dealt = dealt.groupBy("block").agg(F.collect_list(F.struct("source", "passage")).alias("passages"))
+    rest = blocks.drop("marks").join(dealt, "block", "left").mapInArrow(remove, _RESULT)
+    return texts.where("block IS NULL").select("doc_id", "n_words", "n_removed", "kept_sha256").unionAll(rest)

@@ -32,16 +32,33 @@ class WordArrays:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def passage(self, first: int, count: int) -> str:
+        """The text from a word on that holds ``count`` words."""
+        return self.data[self.start[first] : self.end[first + count - 1]].tobytes().decode()
+
+    def _letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``data`` of all words' bytes, and where each word begins among them, with the end of the last."""
+        length = self.end - self.start
+        begins = np.concatenate(([0], np.cumsum(length)))
+        return np.repeat(self.start - begins[:-1], length) + np.arange(begins[-1]), begins
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: a sum of its bytes times a pseudo-random factor for each position."""
         length = self.end - self.start
         if not len(length):
             return np.zeros(0, np.uint64)
-        kept = np.repeat(self.start - np.concatenate(([0], np.cumsum(length)[:-1])), length) + np.arange(length.sum())
+        kept, begins = self._letters()
         place = kept - np.repeat(self.start, length)
         factors = mixed(np.arange(1, length.max() + 1, dtype=np.uint64))
         products = (self.data[kept].astype(np.uint64) + np.uint64(1)) * factors[place]
-        return mixed(np.add.reduceat(products, np.concatenate(([0], np.cumsum(length)[:-1]))))
+        return mixed(np.add.reduceat(products, begins[:-1]))
+
+    def numbers(self) -> np.ndarray:
+        """A number for each word, from 0; the same for equal words only."""
+        kept, begins = self._letters()
+        buffers = [None, pa.py_buffer(begins.astype(np.int64)), pa.py_buffer(self.data[kept])]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.start), buffers)
+        return words.dictionary_encode().indices.to_numpy()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

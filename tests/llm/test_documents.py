@@ -69,6 +69,12 @@ def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice("ab") for _ in range(rng.choice([0, 19, 20, 60, 200])))) for i in range(60)]
     rows += [(None, "a " * 30), (None, None), (7, "b " * 50)]
+    # Long passages that overlap, within a text too, between words of their own.
+    source = [f"w{k}" for k in range(400)]
+    for i in range(60, 100):
+        cuts = [(a, a + rng.choice([19, 20, 45, 120])) for a in rng.choices(range(380), k=3)]
+        rows.append((i, "\n".join(f"n{i}-{a} " + " ".join(source[a:b]) for a, b in cuts)))
+    rows.append((80, " ".join(source[100:300])))
 
     def order(i):
         return 1 << 70 if i is None else i
