@@ -45,7 +45,8 @@ def month_close_restatement(purchases: DataFrame, customers: DataFrame) -> DataF
     spent = with_units(first, "Amount").groupBy("customer_key", "month", "_at", UNIT).agg(
         F.sum("_amount").alias("_amount"), F.count("*").alias("n")
     )
-    known = customers.select("customer_key", "_from", "_until").distinct()
+    # Of the times with one end the longest covers the others, so that few rows are left for each customer.
+    known = customers.groupBy("customer_key", "_until").agg(F.min("_from").alias("_from"))
     spent = spent.alias("s").join(known.alias("k"), (F.col("s.customer_key") == F.col("k.customer_key")) & in_force, "left_semi")
     totals = spent.groupBy("month", "_at", UNIT).agg(F.sum("_amount").alias("_amount"), F.sum("n").alias("n"))
     totals = totals.groupBy("month", "_at").agg(F.sum("n").alias("n"), exact_total().alias("spend"))
