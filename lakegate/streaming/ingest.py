@@ -27,7 +27,7 @@ from lakegate.operators.quality import VALIDATION_METRIC, VALIDATION_NAMESPACE
 from lakegate.operators.validate import validate
 from lakegate.session import cut_lineage
 from lakegate.sources import zones
-from lakegate.sources.files import XML_ROOT, XML_ROW, _writer
+from lakegate.sources.files import FOLDER, XML_ROOT, XML_ROW, _writer, ordered_by_file
 from lakegate.sources.integrity import EMPTY, NOT_UTF8, UNPARSABLE
 
 #: What is read from a file: why it can't be processed, or its records. ``text`` is a record as
@@ -115,10 +115,7 @@ def _side_lines(records: DataFrame, headers: DataFrame, dataset: Dataset, zone:
 
 def _write_side(lines: DataFrame, path: str) -> None:
     """One text file for each source file, with its lines in order; other files in ``path`` stay."""
-    version = F.unix_micros("uploaded_at").alias("version")
-    ordered = lines.select("source_file", version, "record_pos", "value").repartitionByRange("source_file", "version")
-    ordered = ordered.sortWithinPartitions("source_file", "version", "record_pos").drop("record_pos")
-    _writer(ordered, "partitions").partitionBy("source_file", "version").text(path)
+    _writer(ordered_by_file(lines).select(FOLDER, "value"), "partitions").partitionBy(FOLDER).text(path)
 
 
 def _metrics(files: DataFrame, failed: Column) -> DataFrame:

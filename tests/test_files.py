@@ -191,3 +191,14 @@ def test_csv_files_may_have_any_number_of_columns(spark, tmp_path):
     (tmp_path / "one.csv").write_text("CustomerID\n8\n")
     found = {r.CustomerID: r.Rating for r in files.read_raw_csv(spark, str(tmp_path)).collect()}
     assert found == {"7": " 4\n", "8": None}
+
+
+def test_small_files_are_written_by_many_tasks(spark):
+    df = purchases(spark, ["1", "2"]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(60))))
+    df = df.withColumn("source_file", F.format_string("raw/purchases/%d@x.json", "n")).drop("n")
+    out = folder()
+    files.write_json_lines(df, out)
+    written = [name for _, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert len(written) == 60 and len({name.split("-")[1] for name in written}) > 4
+    back = files.read_json_lines(spark, out)
+    assert back.exceptAll(df.select(back.columns)).isEmpty() and back.count() == 120
