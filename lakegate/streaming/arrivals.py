@@ -103,18 +103,15 @@ class ArrivalBatch:
             micros = versions.select(F.unix_micros("uploaded_at").alias("at"))
             times = [F.timestamp_micros(F.lit(at)) for at in micros.agg(F.min("at"), F.max("at")).first()]
             in_time = F.col("uploaded_at").between(*times)
-            # The batch's records feed six zone writes, the manifest and the metrics:
-            # validate them once (kept in memory, spilling to disk if large).
             validated = {
-                d: validate(with_suffix(df, d.suffix).where(in_time).join(versions, ["source_file", "uploaded_at"], "left_semi"), d).persist()
+                d: validate(with_suffix(df, d.suffix).where(in_time).join(versions, ["source_file", "uploaded_at"], "left_semi"), d)
                 for d, df in self.tables.items()
             }
-            zones.write_zones(validated, layout, mode="partitions", batch=batch_id)
+            # The metrics come from the records as stored on the way, so that each is validated once.
+            validated = zones.write_zones(validated, layout, mode="partitions", batch=batch_id)
             metrics = quality.validation_failure_metrics(quality.tag(validated)).withColumn("batch", F.lit(batch_id).cast("long"))
             _writer(metrics, "partitions").partitionBy("batch").parquet(self.paths.metrics)
             running_totals(self.spark, layout).write.mode("overwrite").parquet(self.paths.totals)
-            for df in validated.values():
-                df.unpersist()
         finally:
             versions.unpersist()
 
