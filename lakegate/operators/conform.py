@@ -131,14 +131,16 @@ def join_customer_details(
 
     ``purchases`` and ``feedback`` are those of known customers. Customers without
     purchases are joined apart, so that a busy customer's purchases can be spread.
+    If the feedback is labelled, its ``Sentiment`` comes last.
     """
+    labels = tuple(c for c in feedback.columns if c == "Sentiment")
     c = customers.select(F.col("customer_key").alias("CustomerID"), "Name", "City")
-    bought, notes = _purchase_side(purchases), _feedback_side(feedback)
+    bought, notes = _purchase_side(purchases), _feedback_side(feedback, labels)
     parts = _dealt(bought, busy, "CustomerID", "Product", "PurchaseDate")
     parts = parts.join(_for_each_part(c, busy, "CustomerID"), ["CustomerID", "_part"])
     buyers = parts.join(_for_each_part(notes, busy, "CustomerID"), ["CustomerID", "_part"], "left").drop("_part")
     others = c.join(bought.select("CustomerID").distinct(), "CustomerID", "left_anti").join(notes, "CustomerID", "left")
-    return buyers.unionByName(others, allowMissingColumns=True).select(*WIDE_COLUMNS)
+    return buyers.unionByName(others, allowMissingColumns=True).select(*WIDE_COLUMNS, *labels)
 
 
 def attach_rollups(
@@ -147,7 +149,7 @@ def attach_rollups(
     """Repeat each customer's rollups on all their rows."""
     rolls = _for_each_part(purchase_roll.join(feedback_roll, "CustomerID", "full"), busy, "CustomerID")
     parts = _dealt(wide, busy, "CustomerID", "Product", "PurchaseDate", "Feedback")
-    return parts.join(rolls, ["CustomerID", "_part"], "left").select(*WIDE_COLUMNS, *ROLLUP_COLUMNS)
+    return parts.join(rolls, ["CustomerID", "_part"], "left").select(*wide.columns, *ROLLUP_COLUMNS)
 
 
 def drop_incomplete_rows(wide: DataFrame, subset: list[str] | None = None) -> DataFrame:

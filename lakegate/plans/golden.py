@@ -169,6 +169,17 @@ class GoldenBuild:
     def labelled_feedback(self) -> DataFrame:
         return conform.attach_sentiment(self.feedback, self.labels, self.frequent_texts)
 
+    @cached_property
+    def labelled_rows(self) -> DataFrame:
+        """The complete rows with the label of their feedback text.
+
+        Feedback is labelled before it is paired with purchases, so that the many pairs
+        needn't be shuffled by their long texts.
+        """
+        wide = conform.join_customer_details(self.customers, self.purchases, self.labelled_feedback, self.busy_customers)
+        rows = conform.attach_rollups(wide, self.purchase_roll, self.feedback_roll, self.busy_customers)
+        return conform.drop_incomplete_rows(rows).select(*conform.GOLDEN_COLUMNS)
+
     @cached_property
     def golden(self) -> DataFrame:
         """Complete customers' purchase x feedback pairs with rollups and sentiment.
@@ -264,8 +275,7 @@ def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = build(spark, tables_dir)
-    return conform.attach_sentiment(b.complete_rows, b.labels, b.frequent_texts)
+    return build(spark, tables_dir).labelled_rows
 
 
 def golden_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,3 +47,9 @@ def test_dedup_aggregates_before_the_shuffle(spark):
     plan = plan_text(golden.dedup_purchases(spark, tables("sf0.001")))
     # A partial aggregate runs on the map side, below the exchange on the key.
     assert "partial_min" in plan
+
+
+def test_pairs_are_not_joined_by_their_text(spark):
+    plan = golden.attach_sentiment(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join " in line)
+    assert "CustomerID" in last_join and "Feedback" not in last_join
