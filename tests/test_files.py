@@ -202,3 +202,11 @@ def test_small_files_are_written_by_many_tasks(spark):
     assert len(written) == 60 and len({name.split("-")[1] for name in written}) > 4
     back = files.read_json_lines(spark, out)
     assert back.exceptAll(df.select(back.columns)).isEmpty() and back.count() == 120
+
+
+def test_no_checksum_files_on_a_local_disk(spark):
+    out = folder()
+    for mode in ("overwrite", "partitions"):
+        files.write_json_lines(purchases(spark, ["1", "2"]), out, mode=mode)
+        assert [r.element for r in files.read_json_lines(spark, out).orderBy("record_pos").collect()] == ["1", "2"]
+        assert not [name for _, _, names in os.walk(out) for name in names if name.endswith(".crc")]
