@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakegate.operators.sums import UNIT, exact_total, with_units
+from lakegate.operators.sums import UNIT, exact_total, exponent_text, with_units
 
 
 def totals(spark, groups):
@@ -48,3 +48,8 @@ def test_any_mix_of_amounts(spark, groups):
     found, reverse = totals(spark, groups), totals(spark, [group[::-1] for group in groups])
     # Java may print a double with one digit more than Python, which can move a sum by one step.
     assert found == reverse and all(abs(a - b) <= 1e-15 * b for a, b in zip(found, map(decimal_sum, groups)))
+
+
+def test_amounts_without_exponent_are_not_converted(spark):
+    texts = spark.createDataFrame([("12.5",), ("1.0E10",), ("2.5E-7",), (None,)], "text string")
+    assert [r[0] for r in texts.select(exponent_text(F.col("text"))).collect()] == [None, "10", "-7", None]
