@@ -130,16 +130,19 @@ def _metrics(files: DataFrame, failed: Column) -> DataFrame:
     )
 
 
+def parsed_files(files: DataFrame) -> DataFrame:
+    """What each supported file holds. Bodies that arrived together in one table file are parsed by many tasks."""
+    arrived = files.where(is_supported(F.col("object_key"))).repartition("object_key", "stored_at")
+    parsed = F.udf(lambda key, body: parse(key, body), PARSED)("object_key", "body").alias("parsed")
+    arrived = arrived.select(F.col("object_key").alias("source_file"), F.col("stored_at").alias("uploaded_at"), parsed)
+    return arrived.select("source_file", "uploaded_at", "parsed.*")
+
+
 def ingest_batch(files: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Route the records of the files in one micro-batch."""
     spark, layout, version = files.sparkSession, paths.zones, ["source_file", "uploaded_at"]
-    arrived = files.where(is_supported(F.col("object_key"))).select(
-        F.col("object_key").alias("source_file"),
-        F.col("stored_at").alias("uploaded_at"),
-        F.udf(lambda key, body: parse(key, body), PARSED)("object_key", "body").alias("parsed"),
-    )
     # Each body is parsed once; a version that was delivered again is the same.
-    arrived = cut_lineage(arrived.select(*version, "parsed.*")).dropDuplicates(version)
+    arrived = cut_lineage(parsed_files(files)).dropDuplicates(version)
 
     # A batch that failed half way may be in the manifest already; it is done again in full.
     done = zones.processed_versions(spark, layout, besides=batch_id).withColumnRenamed("uploaded_at", "done")

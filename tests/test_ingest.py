@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from lakegate.datasets import CUSTOMERS, FEEDBACK, FILE_BODIES_SCHEMA, PURCHASES
 from lakegate.plans import jobs
 from lakegate.sources import files, zones
@@ -81,3 +83,15 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     assert len(once) == 3 and routed(spark, paths) == once
     assert spark.read.parquet(paths.metrics).count() == 1
     assert zones.zone_totals(spark, paths.zones).first()["valid_records"] == 2
+
+
+def test_bodies_stored_together_are_parsed_by_many_tasks(spark):
+    bodies = [(f"raw/purchases/{i}.json", day(1), bytearray(b"[1, 2]")) for i in range(60)]
+    stored = spark.createDataFrame(bodies, FILE_BODIES_SCHEMA).coalesce(1)
+    # Spark would otherwise merge so few rows into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = ingest.parsed_files(stored).select("records", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [len(r.records) for r in rows] == [2] * 60 and len({r.task for r in rows}) > 4
