@@ -103,10 +103,12 @@ class ArrivalBatch:
             micros = versions.select(F.unix_micros("uploaded_at").alias("at"))
             times = [F.timestamp_micros(F.lit(at)) for at in micros.agg(F.min("at"), F.max("at")).first()]
             in_time = F.col("uploaded_at").between(*times)
-            validated = {
-                d: validate(with_suffix(df, d.suffix).where(in_time).join(versions, ["source_file", "uploaded_at"], "left_semi"), d)
+            arrived = {
+                d: with_suffix(df, d.suffix).where(in_time).join(versions, ["source_file", "uploaded_at"], "left_semi")
                 for d, df in self.tables.items()
             }
+            # Records that arrived together are stored together, so a single task may read them all; many validate them.
+            validated = {d: validate(df.repartition("source_file", "uploaded_at", "record_pos"), d) for d, df in arrived.items()}
             # The metrics come from the records as stored on the way, so that each is validated once.
             validated = zones.write_zones(validated, layout, mode="partitions", batch=batch_id)
             metrics = quality.validation_failure_metrics(quality.tag(validated)).withColumn("batch", F.lit(batch_id).cast("long"))

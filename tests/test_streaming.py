@@ -5,8 +5,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakegate.datasets import CUSTOMERS, LANDED_OBJECTS_SCHEMA
+from lakegate.datasets import CUSTOMERS, LANDED_OBJECTS_SCHEMA, PURCHASES
 from lakegate.operators.validate import validate
 from lakegate.sources import zones
 from lakegate.sources.tables import RecordTables
@@ -93,3 +94,25 @@ def test_positions_start_anew_for_each_version(spark):
         zones.write_zones({CUSTOMERS: rows}, layout, mode="partitions", batch=batch)
     found = zones.read_zone(spark, layout, zones.VALIDATED, CUSTOMERS)
     assert sorted((r["record_pos"], r["CustomerID"]) for r in found.collect()) == [(1, "0"), (2, "1")]
+
+
+def test_records_stored_together_are_validated_by_many_tasks(spark, monkeypatch):
+    none = feedback(spark, []), customers(spark, [])
+    tables = RecordTables(none[1], purchases(spark, [str(i) for i in range(400)], at=T1).coalesce(1), none[0])
+    landing, tasks = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp"), {}
+    notices(spark, [(1, "raw/purchases/p.json", T1, 1)], landing, "a")
+
+    def counted(df, dataset):
+        tasks[dataset] = df.select(F.spark_partition_id()).distinct().count()
+        return validate(df, dataset)
+
+    monkeypatch.setattr(arrivals, "validate", counted)
+    # Spark would otherwise merge so few rows into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        paths = arrivals.ArrivalPaths(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"))
+        arrivals.ArrivalBatch(spark, tables, paths)(spark.read.parquet(landing + "/a"), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks[PURCHASES] > 4
+    assert arrivals.read_totals(spark, paths).first()["invalid_records"] == 400
