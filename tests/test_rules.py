@@ -131,3 +131,10 @@ def test_filter_on_reason_does_not_reparse(spark):
     df = validate_purchases(purchases(spark, ['{"CustomerID": 1, "Amount": 1, "Product": "P", "Date": "2024-01-01"}']))
     plan = df.filter(F.col("reject_reason").isNull())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parse_json") + plan.count("parseJson") <= 1
+
+
+def test_an_id_is_converted_once(spark):
+    checked = validate_purchases(purchases(spark, ['{"CustomerID": 7, "Amount": 1, "Product": "P", "Date": "2024-01-05"}']))
+    assert checked.first()["customer_key"] == 7
+    optimized = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(part.split(")")[0].count("LongType") for part in optimized.split("try_variant_get(")[1:]) == 1
