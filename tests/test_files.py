@@ -210,3 +210,12 @@ def test_no_checksum_files_on_a_local_disk(spark):
         files.write_json_lines(purchases(spark, ["1", "2"]), out, mode=mode)
         assert [r.element for r in files.read_json_lines(spark, out).orderBy("record_pos").collect()] == ["1", "2"]
         assert not [name for _, _, names in os.walk(out) for name in names if name.endswith(".crc")]
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_not_sampled_to_deal_out_files(spark):
+    ordered = plan(files.ordered_by_file(purchases(spark, ["1", "2"])))
+    assert "hashpartitioning" in ordered and "rangepartitioning" not in ordered
