@@ -219,3 +219,14 @@ def plan(df) -> str:
 def test_records_are_not_sampled_to_deal_out_files(spark):
     ordered = plan(files.ordered_by_file(purchases(spark, ["1", "2"])))
     assert "hashpartitioning" in ordered and "rangepartitioning" not in ordered
+
+
+def test_csv_headers_need_no_further_reading_of_the_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Rating,CustomerID\n4,7\n5,8\n")
+    (tmp_path / "b.csv").write_text("CustomerID,Rating\n9,3\n")
+    found = files.read_raw_csv(spark, str(tmp_path))
+    assert sorted((r.source_file, r.record_pos, r.CustomerID, r.Rating) for r in found.collect()) == [
+        ("a.csv", 1, "7", "4"), ("a.csv", 2, "8", "5"), ("b.csv", 1, "9", "3"),
+    ]
+    # Once for the positions and headers, once for the records.
+    assert plan(files.read_raw_csv(spark, str(tmp_path))).count("FileScan csv") == 2
